@@ -155,14 +155,38 @@ def report_section(log: DataFrame, section: str, as_of) -> DataFrame:
     return entries.select(F.lit(section).alias("section"), report_line(heading, key_text).alias("line"))
 
 
+def scoped_to_reads(log: DataFrame, reads: Iterable[tuple[str, int | None]], as_of) -> DataFrame:
+    """The log rows several reads need, as one filter: whole stores (days None) or current windows.
+
+    The disjunction is on grouping keys only, so it reaches the Parquet scan and one
+    newest-update aggregation serves every read.
+    """
+    t = _as_of(as_of)
+    keep = None
+    for store, days in reads:
+        cond = F.col("store") == store
+        if days is not None:
+            cond = cond & F.col("window_start").between(t - F.make_dt_interval(F.lit(days)), t)
+        keep = cond if keep is None else keep | cond
+    return log.where(keep)
+
+
 def report(log: DataFrame, as_of, sections: Iterable[str] | None = None) -> DataFrame:
-    """All report sections as one DataFrame (section, line)."""
+    """All report sections as one DataFrame (section, line), from one scan and one aggregation."""
     names = list(sections) if sections is not None else [s for s, _, _ in REPORT_SECTIONS]
-    parts = [report_section(log, s, as_of) for s in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chosen = [(name, store, days) for name, store, days in REPORT_SECTIONS if name in names]
+    entries = restore(scoped_to_reads(log, [(store, days) for _, store, days in chosen], as_of))
+    section = F.lit(None).cast("string")
+    for name, store, _ in chosen:
+        section = F.when(F.col("store") == store, F.lit(name)).otherwise(section)
+    labelled = entries.withColumn("section", section)
+    heading = F.when(F.col("section").isin("year", "month", "day"), F.col("section")).otherwise(F.lit("user"))
+    key_text = F.when(F.col("window_start").isNull(), F.col("key")).otherwise(
+        window_label("key", "window_start", "window_end"))
+    inner = ", ".join(f"{name}: %s" for name in CLASS_COLUMNS)
+    line = F.format_string("{%s: %s, sentiment: {" + inner + "}}", heading, key_text,
+                           *[F.col(c) for c in CLASS_COLUMNS])
+    return labelled.select("section", line.alias("line"))
 
 
 def store_days(store: str) -> int | None:

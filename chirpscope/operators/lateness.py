@@ -19,16 +19,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpscope.operators.ingest import RECORD_KEY, distinct_records
+from chirpscope.operators.ingest import RECORD_KEY
 
 DEFAULT_SIZES = (1, 30, 365)
 # Offsets per block: each task sorts at most this many records of one partition.
 BLOCK_OFFSETS = 1 << 20
 
 
-def prior_max_time(records: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
-    """Add ``prior_max``: the newest record time of earlier offsets in the same partition."""
-    df = records.withColumn("block", F.floor(F.col("kafka_offset") / F.lit(block_offsets)))
+def with_block(envelopes: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """Distinct records with their offset block, hash-partitioned by (partition, block).
+
+    One shuffle serves the deduplication (block is a function of the offset, so the key
+    is unchanged), the in-block running maximum and the per-block maximum.
+    """
+    df = envelopes.withColumn("block", F.floor(F.col("kafka_offset") / F.lit(block_offsets)))
+    return df.repartition("kafka_partition", "block").dropDuplicates(["kafka_partition", "block", "kafka_offset"])
+
+
+def prior_max_time(df: DataFrame) -> DataFrame:
+    """Add ``prior_max``: the newest record time of earlier offsets in the same partition.
+
+    ``df`` carries ``block`` (see :func:`with_block`).
+    """
     in_block = Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset").rowsBetween(
         Window.unboundedPreceding, -1)
     df = df.withColumn("block_prior", F.max("record_time").over(in_block))
@@ -42,8 +54,8 @@ def prior_max_time(records: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> Da
 def late_records(envelopes: DataFrame, sizes: Sequence[int] = DEFAULT_SIZES,
                  block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """One row per distinct record and window size for which the record arrives late."""
-    records = distinct_records(envelopes.select(*RECORD_KEY, "record_time"))
-    with_prior = prior_max_time(records, block_offsets)
+    records = with_block(envelopes.select(*RECORD_KEY, "record_time"), block_offsets)
+    with_prior = prior_max_time(records)
     per_size = with_prior.withColumn("window_days", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
     size_micros = F.col("window_days").cast("long") * F.lit(86_400_000_000)
     micros = F.unix_micros("record_time")

@@ -71,10 +71,11 @@ def current_user_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_hashtags_from_store(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                 threshold: int = 5, k: int = 10) -> DataFrame:
     """Top tags of the current day and 30-day window, from the stored hashtag views."""
-    log = _log(spark, data_dir)
-    day = log_ops.current_window(log, "hashtags-by-day", 1, as_of).withColumn("period", F.lit("day"))
-    month = log_ops.current_window(log, "hashtags-by-month", 30, as_of).withColumn("period", F.lit("month"))
-    entries = day.unionByName(month).where(F.col("count") > threshold).withColumnRenamed("key", "hashtag")
+    reads = [("hashtags-by-day", 1), ("hashtags-by-month", 30)]
+    state = log_ops.restore(log_ops.scoped_to_reads(_log(spark, data_dir), reads, as_of))
+    period = F.when(F.col("store") == "hashtags-by-day", F.lit("day")).otherwise(F.lit("month"))
+    entries = (state.withColumn("period", period).where(F.col("count") > threshold)
+               .withColumnRenamed("key", "hashtag"))
     ranked = top_k_per_group(entries, ["period", "window_start"], by_count_then_name(), k)
     return ranked.select("period", "window_start", "rank", "hashtag", "count")
 
