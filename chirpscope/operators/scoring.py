@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpscope.functions.text import tokens
+from chirpscope.schemas import LABELS
 
 # Largest lexicon inlined into the scoring expression. A lexicon is a word list; beyond
 # this size it is not one, and the job refuses to ship it to every task.
@@ -53,26 +54,28 @@ class Lexicon:
         body = F.col(body) if isinstance(body, str) else body
         entries = self._entries()
 
-        def step(acc, tok):
-            hit = F.try_element_at(entries, tok)
-            weight = F.coalesce(hit["w"], F.lit(0))
-            signed = F.when(acc["neg"], -weight).otherwise(weight)
-            return F.struct((acc["s"] + signed).alias("s"), F.coalesce(hit["n"], F.lit(False)).alias("neg"))
+        no_hit = F.struct(F.lit(0).alias("w"), F.lit(False).alias("n"))
+        # One lexicon lookup per token: (weight, is negator), zero weight for other words.
+        hits = F.transform(tokens(body), lambda tok: F.coalesce(F.try_element_at(entries, tok), no_hit))
+
+        def step(acc, hit):
+            signed = F.when(acc["neg"], -hit["w"]).otherwise(hit["w"])
+            return F.struct((acc["s"] + signed).alias("s"), hit["n"].alias("neg"))
 
         start = F.struct(F.lit(0).alias("s"), F.lit(False).alias("neg"))
-        total = F.aggregate(tokens(body), start, step, lambda acc: acc["s"])
+        total = F.aggregate(hits, start, step, lambda acc: acc["s"])
         return F.when(body.isNotNull(), total.cast("int"))
 
 
 def label_of_score(score) -> Column:
-    """Five-class label of an integer score."""
+    """Five-class label of an integer score: <= -2, -1, 0, 1, >= 2; null for null.
+
+    The score is referenced once (clamped to -2..2 and used as an index), so a scoring
+    expression nested inside is evaluated once per row.
+    """
     score = F.col(score) if isinstance(score, str) else score
-    return (F.when(score.isNull(), F.lit(None).cast("string"))
-            .when(score <= -2, "VERY_NEGATIVE")
-            .when(score == -1, "NEGATIVE")
-            .when(score == 0, "NEUTRAL")
-            .when(score == 1, "POSITIVE")
-            .otherwise("VERY_POSITIVE"))
+    index = F.least(F.greatest(score, F.lit(-2)), F.lit(2)) + F.lit(3)
+    return F.element_at(F.array(*[F.lit(label) for label in LABELS]), index)
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, body: str = "body",
