@@ -51,6 +51,13 @@ class Lexicon:
 
     def score(self, body) -> Column:
         """Integer score of a body column; null for a null body."""
+        return self._fold(body, lambda acc: acc["s"].cast("int"))
+
+    def label(self, body) -> Column:
+        """Five-class label of a body column; null for a null body (one pass, no score column)."""
+        return self._fold(body, lambda acc: _label_of_clamped(acc["s"]))
+
+    def _fold(self, body, finish) -> Column:
         body = F.col(body) if isinstance(body, str) else body
         entries = self._entries()
 
@@ -63,21 +70,20 @@ class Lexicon:
             return F.struct((acc["s"] + signed).alias("s"), hit["n"].alias("neg"))
 
         start = F.struct(F.lit(0).alias("s"), F.lit(False).alias("neg"))
-        total = F.aggregate(hits, start, step, lambda acc: acc["s"])
-        return F.when(body.isNotNull(), total.cast("int"))
+        return F.when(body.isNotNull(), F.aggregate(hits, start, step, finish))
 
 
-def label_of_score(score) -> Column:
-    """Five-class label of an integer score: <= -2, -1, 0, 1, >= 2; null for null.
-
-    The score is referenced once (clamped to -2..2 and used as an index), so a scoring
-    expression nested inside is evaluated once per row.
-    """
-    score = F.col(score) if isinstance(score, str) else score
+def _label_of_clamped(score: Column) -> Column:
     index = F.least(F.greatest(score, F.lit(-2)), F.lit(2)) + F.lit(3)
     return F.element_at(F.array(*[F.lit(label) for label in LABELS]), index)
 
 
+def label_of_score(score) -> Column:
+    """Five-class label of an integer score column: <= -2, -1, 0, 1, >= 2; null for null."""
+    score = F.col(score) if isinstance(score, str) else score
+    return F.when(score.isNotNull(), _label_of_clamped(score))
+
+
 def score_posts(posts: DataFrame, lexicon: Lexicon, body: str = "body",
                 score_col: str = "score", label_col: str = "sentiment") -> DataFrame:
     """Add the lexicon score and label of each post's body."""
@@ -87,4 +93,4 @@ def score_posts(posts: DataFrame, lexicon: Lexicon, body: str = "body",
 
 def lexicon_label(lexicon: Lexicon, body) -> Column:
     """The label alone, as one expression."""
-    return label_of_score(lexicon.score(body))
+    return lexicon.label(body)
