@@ -45,7 +45,7 @@ class SentimentModel:
 
     @classmethod
     def fit(cls, rated: DataFrame, body: str = "body", label: str = "label",
-            num_features: int = NUM_FEATURES, max_iter: int = 50, reg: float = 0.003) -> "SentimentModel":
+            num_features: int = NUM_FEATURES, max_iter: int = 20, reg: float = 0.003) -> "SentimentModel":
         train = _with_text(rated.where(F.col(label).isin(*LABELS)).select(body, label), body)
         return cls(_pipeline(label, num_features, max_iter, reg).fit(train))
 
