@@ -40,12 +40,25 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True) -> DataFrame:
+def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True,
+                    dedupe_horizon: str | None = None) -> DataFrame:
     """Envelopes -> one row per distinct record with status, reason and, if accepted, the post.
 
     The payload text is kept only for rejected records (the quarantine needs it).
+
+    Without ``dedupe_horizon`` every record key stays in state, so a copy is caught however
+    late it comes and no record is ever dropped. With it (for example ``"7 days"``), a key
+    is forgotten once the watermark on record time passes the record plus the horizon,
+    which bounds state; but Spark's watermark also drops records whose record time is
+    already behind it, so the horizon must exceed the feed's lateness.
     """
-    records = envelopes.dropDuplicates(ingest.RECORD_KEY) if deduplicate else envelopes
+    if not deduplicate:
+        records = envelopes
+    elif dedupe_horizon is None:
+        records = envelopes.dropDuplicates(ingest.RECORD_KEY)
+    else:
+        records = envelopes.withWatermark("record_time", dedupe_horizon).dropDuplicatesWithinWatermark(
+            ingest.RECORD_KEY)
     classified = ingest.classify(records)
     accepted = F.col("status") == payloads.ACCEPTED
     decoded = [F.when(accepted, F.try_variant_get("parsed", f"$.{name}", "string")).alias(name)
@@ -59,9 +72,11 @@ def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool =
 
 
 def start_scoring(envelopes: DataFrame, lexicon: Lexicon, records_path: str, checkpoint: str,
-                  trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, query_name: str | None = None,
+                  dedupe_horizon: str | None = None) -> StreamingQuery:
     """Start the scoring query: append checked records to ``records_path`` (Parquet file sink)."""
-    writer = (checked_records(envelopes, lexicon).writeStream.format("parquet")
+    checked = checked_records(envelopes, lexicon, dedupe_horizon=dedupe_horizon)
+    writer = (checked.writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
@@ -101,3 +116,15 @@ def start_publishing(records: DataFrame, out_path: str, checkpoint: str,
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start(out_path))
+
+
+def start_publishing_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Publish analysed posts to a Kafka topic (needs the Kafka connector; at-least-once)."""
+    from chirpscope.sources.kafka import kafka_sink_options
+
+    rows = ingest.publishable(analysed(records)).select("key", "value")
+    writer = rows.writeStream.format("kafka").option("checkpointLocation", checkpoint)
+    for k, v in kafka_sink_options(bootstrap_servers, topic).items():
+        writer = writer.option(k, v)
+    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
