@@ -37,8 +37,13 @@ def classify(records: DataFrame) -> DataFrame:
 
 
 def validation_report(envelopes: DataFrame) -> DataFrame:
-    """Status and reject reason of every distinct record."""
-    return classify(distinct_records(envelopes)).select(*RECORD_KEY, "status", "reason")
+    """Status and reject reason of every distinct record.
+
+    Copies of a record are identical rows, so they classify identically: classification
+    runs before deduplication and only the four narrow output columns are shuffled, not
+    the payload text.
+    """
+    return classify(envelopes).select(*RECORD_KEY, "status", "reason").distinct()
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -47,22 +52,54 @@ def quarantine(classified: DataFrame) -> DataFrame:
                       .select(*RECORD_KEY, "value", "reason"))
 
 
+def quarantined_records(envelopes: DataFrame) -> DataFrame:
+    """Distinct rejected records: filtered first, so only rejects are shuffled for deduplication."""
+    return distinct_records(quarantine(classify(envelopes)))
+
+
 def decoded(classified: DataFrame) -> DataFrame:
     """Accepted records with their decoded post fields, envelope key and record time."""
     accepted = classified.where(F.col("status") == payloads.ACCEPTED)
     return accepted.select(*RECORD_KEY, "key", "record_time", *payloads.post_fields("parsed"))
 
 
+def decoded_records(envelopes: DataFrame) -> DataFrame:
+    """Distinct accepted records, decoded before deduplication (no JSON text is shuffled)."""
+    return distinct_records(decoded(classify(envelopes)))
+
+
+class RejectedPayload(ValueError):
+    """Raised in ``on_error="fail"`` mode when an envelope's payload is rejected."""
+
+
+def fail_on_reject(classified: DataFrame) -> None:
+    """Raise for a rejected payload, if any (one small job that stops at the first reject)."""
+    found = quarantine(classified).limit(1).collect()
+    if found:
+        r = found[0]
+        raise RejectedPayload(f"rejected payload at partition {r['kafka_partition']} "
+                              f"offset {r['kafka_offset']}: {r['reason']}")
+
+
 def analyse(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the post's own time as an instant and its lexicon sentiment label."""
     return posts.withColumns({"event_time": event_time("timestamp"),
                               "sentiment": lexicon_label(lexicon, "body")})
 
 
-def analysed_posts(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True) -> DataFrame:
-    """The scoring job in batch form: distinct records -> accepted -> decoded -> labelled."""
-    records = distinct_records(envelopes) if deduplicate else envelopes
-    return analyse(decoded(classify(records)), lexicon).select(*ANALYSED_COLUMNS)
+def analysed_posts(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True,
+                   on_error: str = "quarantine") -> DataFrame:
+    """The scoring job in batch form: accepted -> decoded -> distinct records -> labelled.
+
+    ``on_error="fail"`` raises at the first rejected payload instead of skipping it.
+    """
+    classified = classify(envelopes)
+    if on_error == "fail":
+        fail_on_reject(classified)
+    posts = decoded(classified)
+    if deduplicate:
+        posts = distinct_records(posts)
+    return analyse(posts, lexicon).select(*ANALYSED_COLUMNS)
 
 
 def publishable(analysed: DataFrame) -> DataFrame:

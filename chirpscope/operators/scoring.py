@@ -12,6 +12,9 @@ expression with no join and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,3 +97,21 @@ def score_posts(posts: DataFrame, lexicon: Lexicon, body: str = "body",
 def lexicon_label(lexicon: Lexicon, body) -> Column:
     """The label alone, as one expression."""
     return lexicon.label(body)
+
+
+def model_scorer(load_model: Callable[[], Callable[[pd.Series], pd.Series]]):
+    """Plug in a user's own sentiment model as an Arrow-batched scalar iterator UDF.
+
+    ``load_model`` runs once per task (not per row or batch) and returns a function from a
+    pandas Series of bodies to a Series of labels. Use it as ``scorer(F.col("body"))``;
+    null bodies come back null. This is the slow path: prefer :class:`Lexicon` or the Spark
+    ML classifier when they fit.
+    """
+    @F.pandas_udf("string")
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        predict = load_model()
+        for bodies in batches:
+            labels = pd.Series(predict(bodies.fillna("")), index=bodies.index, dtype="object")
+            yield labels.where(bodies.notna(), None)
+
+    return label

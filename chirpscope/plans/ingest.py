@@ -31,12 +31,12 @@ def validate_post_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record with its original payload and reason."""
-    return ingest.quarantine(ingest.classify(ingest.distinct_records(_envelopes(spark, data_dir))))
+    return ingest.quarantined_records(_envelopes(spark, data_dir))
 
 
 def decode_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records decoded into post fields, with the envelope key."""
-    decoded = ingest.decoded(ingest.classify(ingest.distinct_records(_envelopes(spark, data_dir))))
+    decoded = ingest.decoded_records(_envelopes(spark, data_dir))
     return decoded.select("kafka_partition", "kafka_offset", "key", "id", "nick", "body", "timestamp")
 
 
@@ -93,10 +93,10 @@ def backfill_views_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     replaces the previous version as a whole; returns the stored views.
     """
     lexicon = load_lexicon(spark, data_dir)
-    classified = ingest.classify(ingest.distinct_records(_envelopes(spark, data_dir)))
+    envelopes = _envelopes(spark, data_dir)
     root = fresh_dir(spark, "backfill")
-    ingest.quarantine(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
-    analysed = ingest.analyse(ingest.decoded(classified), lexicon).select(*ingest.ANALYSED_COLUMNS)
+    ingest.quarantined_records(envelopes).write.mode("overwrite").parquet(f"{root}/quarantine")
+    analysed = ingest.analysed_posts(envelopes, lexicon)
     analysed.write.mode("overwrite").parquet(f"{root}/analysed_posts")
     stored = spark.read.parquet(f"{root}/analysed_posts")
     all_views(stored).select(*VIEW_COLUMNS).write.mode("overwrite").parquet(f"{root}/views")

@@ -138,3 +138,26 @@ def test_oversized_lexicon_is_refused(spark, monkeypatch):
     table = spark.createDataFrame([("a", 1, False), ("b", 1, False), ("c", 1, False)], "term string, weight int, is_negator boolean")
     with pytest.raises(ValueError):
         scoring.Lexicon.from_table(table)
+
+
+def test_user_model_plugs_in_once_per_task(spark):
+    from chirpscope.operators.scoring import model_scorer
+
+    def load():
+        # A toy model made up for the test: positive when the body mentions "good".
+        return lambda bodies: bodies.str.contains("good").map({True: "POSITIVE", False: "NEUTRAL"})
+
+    df = spark.createDataFrame([("so good",), ("meh",), (None,)], "body string")
+    got = [r[0] for r in df.select(model_scorer(load)(F.col("body"))).collect()]
+    assert got == ["POSITIVE", "NEUTRAL", None]
+
+
+def test_fail_mode_stops_at_a_rejected_payload(spark):
+    from chirpscope.operators.ingest import analysed_posts
+
+    rows = [(0, 0, None, '{"id": "1", "body": "ok"}', datetime(2024, 1, 1)),
+            (0, 1, None, '{"id": "2", "extra": 1}', datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, key string, value string, record_time timestamp")
+    assert analysed_posts(df, TEST_LEXICON).count() == 1
+    with pytest.raises(ValueError, match="rejected payload at partition 0 offset 1: unknown_field"):
+        analysed_posts(df, TEST_LEXICON, on_error="fail")
