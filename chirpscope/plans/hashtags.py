@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chirpscope.operators import hashtags as tags
+from chirpscope.schemas import CLASS_COLUMNS
 from chirpscope.sources.tables import SCORED_POSTS, read_table
 
 
@@ -85,3 +87,20 @@ def sentiment_by_hashtag_day_window(spark: SparkSession, data_dir: str) -> DataF
 def top_hashtags_per_author(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each author's k most used tags."""
     return tags.top_per_author(_posts(spark, data_dir, "nick", "body"), k)
+
+
+def hashtag_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag and 1-day window: negative share of the posts carrying it, and its change.
+
+    A post counts once per distinct tag of its body. previous_share is the tag's share on
+    its previous day with labelled posts; shift is the difference, flagging tags turning
+    sour. The day-over-day step is a window per tag over its days, whose size is the
+    number of days the tag was used, not the number of posts.
+    """
+    daily = tags.sentiment_by_hashtag(_posts(spark, data_dir, "body", "sentiment", "record_time"), window_days=1)
+    labelled = sum((F.col(c) for c in CLASS_COLUMNS), F.lit(0))
+    share = (F.col("very_negative") + F.col("negative")) / labelled
+    rated = daily.where(labelled > 0).select("hashtag", "window_start", share.cast("double").alias("negative_share"))
+    previous = F.lag("negative_share").over(Window.partitionBy("hashtag").orderBy("window_start"))
+    return (rated.withColumn("previous_share", previous)
+                 .withColumn("shift", F.col("negative_share") - F.col("previous_share")))

@@ -57,3 +57,15 @@ SELECT nick, rank::INTEGER AS rank, hashtag, count FROM (
          row_number() OVER (PARTITION BY nick ORDER BY count(*) DESC, hashtag COLLATE C ASC) AS rank
   FROM (SELECT nick, unnest({TAGS}) AS hashtag FROM scored_posts WHERE nick IS NOT NULL)
   GROUP BY nick, hashtag) WHERE rank <= 3"""
+
+HASHTAG_SENTIMENT_SHIFT = f"""
+WITH daily AS ({SENTIMENT_BY_HASHTAG_DAY_WINDOW}),
+rated AS (
+  SELECT hashtag, window_start,
+         (very_negative + negative)::DOUBLE / (very_negative + negative + neutral + positive + very_positive)
+           AS negative_share
+  FROM daily WHERE very_negative + negative + neutral + positive + very_positive > 0)
+SELECT hashtag, window_start, negative_share,
+       lag(negative_share) OVER (PARTITION BY hashtag ORDER BY window_start) AS previous_share,
+       negative_share - lag(negative_share) OVER (PARTITION BY hashtag ORDER BY window_start) AS shift
+FROM rated"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chirpscope.operators import distributions as dist
 from chirpscope.operators.distributions import sentiment_distribution
-from chirpscope.schemas import CLASS_COLUMNS
+from chirpscope.schemas import CLASS_COLUMNS, LABELS
 from chirpscope.sources.tables import SCORED_POSTS, read_table
 
 
@@ -124,3 +124,19 @@ def most_negative_authors(spark: SparkSession, data_dir: str, min_labelled: int
     """The k authors with the largest share of negative posts, among those with enough labels."""
     posts = _posts(spark, data_dir, "nick", "sentiment")
     return dist.negative_share_ranking(posts, min_labelled=min_labelled, k=k)
+
+
+def author_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and 1-day window on record time: posts, labelled posts and negative share.
+
+    Surfaces bursts from busy authors and how negative they run, in one partial
+    aggregation; negative_share is null on a day without labelled posts.
+    """
+    posts = dist.with_window(_posts(spark, data_dir, "nick", "record_time", "sentiment")
+                             .where(F.col("nick").isNotNull()), 1)
+    daily = posts.groupBy("nick", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("sentiment").isin(*LABELS)).alias("labelled"),
+        F.count_if(F.col("sentiment").isin("VERY_NEGATIVE", "NEGATIVE")).alias("negatives"))
+    share = F.when(F.col("labelled") > 0, (F.col("negatives") / F.col("labelled")).cast("double"))
+    return daily.select("nick", "window_start", "window_end", "posts", "labelled", share.alias("negative_share"))

@@ -103,3 +103,12 @@ ranked AS (
          row_number() OVER (ORDER BY negatives / labelled::DOUBLE DESC, nick COLLATE C ASC) AS rank
   FROM per_author WHERE labelled >= 20)
 SELECT rank::INTEGER AS rank, nick, labelled, negative_share FROM ranked WHERE rank <= 10"""
+
+AUTHOR_ACTIVITY_BY_DAY = f"""
+SELECT nick, {window_start_sql(1)} AS window_start, {window_end_sql(1)} AS window_end, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE sentiment IN ('VERY_NEGATIVE','NEGATIVE','NEUTRAL','POSITIVE','VERY_POSITIVE'))::BIGINT AS labelled,
+       CASE WHEN count(*) FILTER (WHERE sentiment IN ('VERY_NEGATIVE','NEGATIVE','NEUTRAL','POSITIVE','VERY_POSITIVE')) > 0
+            THEN (count(*) FILTER (WHERE sentiment IN ('VERY_NEGATIVE','NEGATIVE')))::DOUBLE
+                 / count(*) FILTER (WHERE sentiment IN ('VERY_NEGATIVE','NEGATIVE','NEUTRAL','POSITIVE','VERY_POSITIVE'))
+       END AS negative_share
+FROM scored_posts WHERE nick IS NOT NULL GROUP BY ALL"""

@@ -26,6 +26,8 @@ CASES = {
     "sentiment_by_user_in_year": (sentiment, sentiment_sql),
     "three_class_by_calendar_day": (sentiment, sentiment_sql),
     "most_negative_authors": (sentiment, sentiment_sql),
+    "author_activity_by_day": (sentiment, sentiment_sql),
+    "hashtag_sentiment_shift": (hashtags, hashtags_sql),
     "extract_hashtags": (hashtags, hashtags_sql),
     "add_hashtag_list": (hashtags, hashtags_sql),
     "explode_hashtag_occurrences": (hashtags, hashtags_sql),
