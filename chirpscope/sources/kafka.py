@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_post_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "tweets",
+def read_post_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                     starting_offsets: str = "latest") -> DataFrame:
     """The post topic as a stream of envelopes."""
     raw = (spark.readStream.format("kafka")
