@@ -53,8 +53,17 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def quarantined_records(envelopes: DataFrame) -> DataFrame:
-    """Distinct rejected records: filtered first, so only rejects are shuffled for deduplication."""
-    return distinct_records(quarantine(classify(envelopes)))
+    """Distinct rejected records with their payload text and reason.
+
+    Only rejected rows keep their payload text through the deduplication shuffle. The
+    status filter sits above the deduplication so that Catalyst cannot push it under the
+    projection that parses the payload (which would parse each payload again per
+    reference in the filter).
+    """
+    rejected = F.col("status") == payloads.REJECTED
+    checked = classify(envelopes).select(*RECORD_KEY, "status", "reason",
+                                         F.when(rejected, F.col("value")).alias("value"))
+    return distinct_records(checked).where(rejected).select(*RECORD_KEY, "value", "reason")
 
 
 def decoded(classified: DataFrame) -> DataFrame:
@@ -64,8 +73,15 @@ def decoded(classified: DataFrame) -> DataFrame:
 
 
 def decoded_records(envelopes: DataFrame) -> DataFrame:
-    """Distinct accepted records, decoded before deduplication (no JSON text is shuffled)."""
-    return distinct_records(decoded(classify(envelopes)))
+    """Distinct accepted records, decoded before deduplication (no JSON text is shuffled).
+
+    Each payload is parsed once; the accepted filter sits above the deduplication so it is
+    not pushed under (and duplicated into) the parsing projection.
+    """
+    checked = classify(envelopes).select(*RECORD_KEY, "key", "record_time", "status",
+                                         *payloads.post_fields("parsed"))
+    accepted = distinct_records(checked).where(F.col("status") == payloads.ACCEPTED)
+    return accepted.drop("status")
 
 
 class RejectedPayload(ValueError):
@@ -93,12 +109,9 @@ def analysed_posts(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = T
 
     ``on_error="fail"`` raises at the first rejected payload instead of skipping it.
     """
-    classified = classify(envelopes)
     if on_error == "fail":
-        fail_on_reject(classified)
-    posts = decoded(classified)
-    if deduplicate:
-        posts = distinct_records(posts)
+        fail_on_reject(classify(envelopes))
+    posts = decoded_records(envelopes) if deduplicate else decoded(classify(envelopes))
     return analyse(posts, lexicon).select(*ANALYSED_COLUMNS)
 
 
