@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from chirpscope.plans import hashtags, hashtags_sql, ingest, ingest_sql, sentiment, sentiment_sql, stores, stores_sql
+from chirpscope.plans import (hashtags, hashtags_sql, ingest, ingest_sql, sentiment, sentiment_sql, stores, stores_sql,
+                              streams, streams_sql)
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -65,6 +66,14 @@ CASES = {
     "lexicon_confusion_matrix": (ingest, ingest_sql),
     "parse_post_timestamps": (ingest, ingest_sql),
     "late_posts_zero_grace": (ingest, ingest_sql),
+    "backfill_views_from_raw": (ingest, streams_sql),
+    "score_post_stream": (streams, streams_sql),
+    "run_streaming_app": (streams, streams_sql),
+    "maintain_sentiment_views": (streams, streams_sql),
+    "maintain_hashtag_views": (streams, streams_sql),
+    "stream_sentiment_by_user": (streams, streams_sql),
+    "stream_hashtag_counts_by_day": (streams, streams_sql),
+    "stream_sentiment_by_calendar_month": (streams, streams_sql),
 }
 
 
