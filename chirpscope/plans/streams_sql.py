@@ -61,3 +61,23 @@ BACKFILL_VIEWS_FROM_RAW = RUN_STREAMING_APP
 STREAM_SENTIMENT_BY_USER = SENTIMENT_BY_USER
 STREAM_HASHTAG_COUNTS_BY_DAY = HASHTAG_COUNTS_DAY_WINDOW
 STREAM_SENTIMENT_BY_CALENDAR_MONTH = SENTIMENT_BY_CALENDAR_MONTH
+
+PUBLISH_SCORED_POSTS_JSON = f"""
+SELECT kafka_partition, kafka_offset, nick AS key,
+       json_object('id', id, 'nick', nick, 'body', body, 'timestamp', timestamp, 'sentiment', sentiment)::VARCHAR
+         AS value
+FROM ({ANALYSED})"""
+
+
+def _topics(prefix: str = "demo") -> str:
+    views = (sentiment_views("SELECT * FROM scored_posts", with_count=True) + "\nUNION ALL\n"
+             + hashtag_views("SELECT * FROM scored_posts", with_classes=True))
+    distribution = ("json_object('veryNegative', very_negative, 'negative', negative, 'neutral', neutral, "
+                    "'positive', positive, 'veryPositive', very_positive)::VARCHAR")
+    return f"""
+SELECT '{prefix}-' || store AS topic, key, window_start, window_end,
+       CASE WHEN store LIKE 'sentiment-%' THEN {distribution} ELSE CAST(count AS VARCHAR) END AS value
+FROM ({views})"""
+
+
+PUBLISH_VIEW_TOPICS = _topics()

@@ -74,6 +74,8 @@ CASES = {
     "stream_sentiment_by_user": (streams, streams_sql),
     "stream_hashtag_counts_by_day": (streams, streams_sql),
     "stream_sentiment_by_calendar_month": (streams, streams_sql),
+    "publish_scored_posts_json": (streams, streams_sql),
+    "publish_view_topics": (streams, streams_sql),
 }
 
 
@@ -90,7 +92,8 @@ def test_matches_reference_sql(spark, sf001, con, name):
 
 
 @pytest.mark.parametrize("name", ["sentiment_by_user", "validate_post_payloads", "restore_views_from_changelog",
-                                  "top_hashtags_per_day", "score_post_sentiment", "late_posts_zero_grace"])
+                                  "top_hashtags_per_day", "score_post_sentiment", "late_posts_zero_grace",
+                                  "publish_scored_posts_json", "parse_post_timestamps", "decode_post_json"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     jobs, sql = CASES[name]
