@@ -8,6 +8,8 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from chirpscope.sources.tables import POST_STREAM, SCORED_POSTS, stream_table
 from chirpscope.streaming import scoring
 from chirpscope.streaming.views import await_all, read_topics, read_views, start_views
 
+log = logging.getLogger(__name__)
+
 
 def envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, POST_STREAM)
@@ -68,6 +72,9 @@ def _maintain(spark: SparkSession, posts: DataFrame, stores, name: str, lateness
         options["topics_root"] = f"{root}/topics"
     queries = start_views(posts, stores, f"{root}/views", f"{root}/checkpoints", **options)
     dropped = await_all(queries)
+    for query, rows in dropped.items():
+        if rows:
+            log.warning("view query %s dropped %d late rows", query, rows)
     return read_views(spark, f"{root}/views", stores), root, dropped
 
 

@@ -104,3 +104,27 @@ def test_checked_records_keep_every_distinct_record_once(spark, sf001):
     envelopes = spark.read.parquet(f"{sf001}/post_stream.parquet")
     report = ingest_ops.validation_report(envelopes)
     assert report.count() == envelopes.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_compacted_view_reads_like_the_full_history(spark, tmp_path):
+    from chirpscope.streaming.store import compact, read_latest, write_batch
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", T.LongType())])
+    root = str(tmp_path / "view")
+
+    def batch(n, rows):
+        write_batch(spark.createDataFrame(rows, schema), root, n)
+
+    def current():
+        return sorted(map(tuple, read_latest(spark, root, ["key"], schema).collect()))
+
+    batch(0, [("a", 1), ("b", 1)])
+    batch(1, [("a", 2)])
+    assert compact(spark, root, ["key"], schema) == 1
+    assert current() == [("a", 2), ("b", 1)]
+    batch(2, [("b", 5), ("c", 1)])
+    assert current() == [("a", 2), ("b", 5), ("c", 1)]
+    assert compact(spark, root, ["key"], schema) == 2
+    batch(3, [("a", 3)])
+    assert current() == [("a", 3), ("b", 5), ("c", 1)]
