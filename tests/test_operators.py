@@ -184,3 +184,19 @@ def test_classifier_beats_constant_on_plurality_labels(spark, sf001):
     assert hits >= 0.5 * len(joined) and hits > most_common
     same_body = predicted.groupBy("body").agg(F.countDistinct("predicted").alias("n")).where("n > 1").count()
     assert same_body == 0
+
+
+def test_report_prints_every_section_and_survives_a_failing_one(spark, sf001):
+    from chirpscope.streaming.report import print_report
+
+    log = spark.read.parquet(f"{sf001}/view_changelog.parquet")
+    as_of = datetime(2025, 3, 20, 12)
+    lines = []
+    printed = print_report(log, as_of=as_of, emit=lines.append)
+    expected = changelog.report(log, as_of)
+    assert sum(printed.values()) == expected.count() == len(lines)
+    assert sorted(lines) == sorted(r["line"] for r in expected.collect())
+    broken = log.drop("value")
+    messages = []
+    printed = print_report(broken, as_of=as_of, emit=messages.append)
+    assert set(printed.values()) == {-1} and len(messages) == 7
