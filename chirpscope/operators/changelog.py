@@ -181,12 +181,12 @@ def report(log: DataFrame, as_of, sections: Iterable[str] | None = None) -> Data
         section = F.when(F.col("store") == store, F.lit(name)).otherwise(section)
     labelled = entries.withColumn("section", section)
     heading = F.when(F.col("section").isin("year", "month", "day"), F.col("section")).otherwise(F.lit("user"))
-    key_text = F.when(F.col("window_start").isNull(), F.col("key")).otherwise(
+    key_text = F.when(F.col("section") == "user", F.col("key")).otherwise(
         window_label("key", "window_start", "window_end"))
     inner = ", ".join(f"{name}: %s" for name in CLASS_COLUMNS)
     line = F.format_string("{%s: %s, sentiment: {" + inner + "}}", heading, key_text,
                            *[F.col(c) for c in CLASS_COLUMNS])
-    return labelled.select("section", line.alias("line"))
+    return labelled.select("section", F.when(key_text.isNotNull(), line).alias("line"))
 
 
 def store_days(store: str) -> int | None:
