@@ -83,6 +83,17 @@ def current_window(log: DataFrame, store: str, days: int, as_of) -> DataFrame:
     return restore(scoped)
 
 
+def current_sentiment(log: DataFrame, grain: str, by_user: bool, as_of) -> DataFrame:
+    """The current window of a sentiment view: grain 'year', 'month' or 'day'.
+
+    ``by_user=True`` reads the per-author store (key is the author), otherwise the global
+    one; windows starting in ``[as_of - window length, as_of]`` are returned.
+    """
+    days = GRAINS[grain]
+    store = f"sentiment-by-{grain}-user" if by_user else f"sentiment-by-{grain}"
+    return current_window(log, store, days, as_of)
+
+
 def expire(log: DataFrame, state: DataFrame) -> DataFrame:
     """Retention: drop windows that ended more than one window length before stream time.
 

@@ -26,40 +26,42 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, VIEW_CHANGELOG)
 
 
-def _current(spark, data_dir, store, days, as_of, per_author):
-    entries = log_ops.current_window(_log(spark, data_dir), store, days, as_of)
-    key = F.col("key").alias("nick") if per_author else F.col("key")
+def current_sentiment(spark: SparkSession, data_dir: str, grain: str, by_user: bool,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distribution of the current window of one grain, global or (``by_user``) per author."""
+    entries = log_ops.current_sentiment(_log(spark, data_dir), grain, by_user, as_of)
+    key = F.col("key").alias("nick") if by_user else F.col("key")
     return entries.select(key, "window_start", "window_end", *CLASS_COLUMNS)
 
 
 def current_year_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Global distribution of the current 365-day window."""
-    return _current(spark, data_dir, "sentiment-by-year", 365, as_of, False)
+    return current_sentiment(spark, data_dir, "year", False, as_of)
 
 
 def current_month_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Global distribution of the current 30-day window."""
-    return _current(spark, data_dir, "sentiment-by-month", 30, as_of, False)
+    return current_sentiment(spark, data_dir, "month", False, as_of)
 
 
 def current_day_sentiment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Global distribution of the current 1-day window."""
-    return _current(spark, data_dir, "sentiment-by-day", 1, as_of, False)
+    return current_sentiment(spark, data_dir, "day", False, as_of)
 
 
 def current_year_sentiment_by_user(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each author's distribution in the current 365-day window."""
-    return _current(spark, data_dir, "sentiment-by-year-user", 365, as_of, True)
+    return current_sentiment(spark, data_dir, "year", True, as_of)
 
 
 def current_month_sentiment_by_user(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each author's distribution in the current 30-day window."""
-    return _current(spark, data_dir, "sentiment-by-month-user", 30, as_of, True)
+    return current_sentiment(spark, data_dir, "month", True, as_of)
 
 
 def current_day_sentiment_by_user(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each author's distribution in the current 1-day window."""
-    return _current(spark, data_dir, "sentiment-by-day-user", 1, as_of, True)
+    return current_sentiment(spark, data_dir, "day", True, as_of)
 
 
 def current_user_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
