@@ -19,7 +19,7 @@ from chirpscope.plans.ingest import load_lexicon
 from chirpscope.schemas import CLASS_COLUMNS, HASHTAG_STORES, SENTIMENT_STORES, STORES
 from chirpscope.session import fresh_dir
 from chirpscope.sources.tables import POST_STREAM, SCORED_POSTS, stream_table
-from chirpscope.streaming import scoring
+from chirpscope.streaming import scoring, sketches
 from chirpscope.streaming.views import await_all, read_topics, read_views, start_views
 
 log = logging.getLogger(__name__)
@@ -131,3 +131,17 @@ def stream_sentiment_by_calendar_month(spark: SparkSession, data_dir: str, laten
                             time_col="event_time")
     days = views.withColumn("month_start", F.trunc(F.to_date("window_start"), "month"))
     return days.groupBy("month_start").agg(*summed_counts())
+
+
+def approx_top_hashtags_per_day(spark: SparkSession, data_dir: str, k: int = 10,
+                                max_items_tracked: int = 10_000) -> DataFrame:
+    """Approximate top k tags per 1-day window, maintained on the scored post stream.
+
+    State per window is one frequent-items sketch of at most ``max_items_tracked`` items,
+    so memory stays bounded however many distinct tags a busy day brings.
+    """
+    root = fresh_dir(spark, "approx-top-tags")
+    query, schema = sketches.start_sketches(scored_post_stream(spark, data_dir), f"{root}/sketches",
+                                            f"{root}/checkpoints", days=1, max_items_tracked=max_items_tracked)
+    query.awaitTermination()
+    return sketches.read_top(spark, f"{root}/sketches", schema, k)

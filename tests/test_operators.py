@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from chirpscope.operators import changelog, hashtags
@@ -154,9 +155,13 @@ def test_late_records_match_brute_force(spark):
     assert got
 
 
-def test_approx_top_hashtags_within_bounds(spark, sf001):
+@pytest.mark.parametrize("job", ["batch", "stream"])
+def test_approx_top_hashtags_within_bounds(spark, sf001, job):
+    from chirpscope.plans import streams
+
     exact = hashtag_jobs.hashtag_counts_day_window(spark, sf001).collect()
-    approx = hashtag_jobs.approx_top_hashtags_per_day(spark, sf001).collect()
+    source = hashtag_jobs if job == "batch" else streams
+    approx = source.approx_top_hashtags_per_day(spark, sf001).collect()
     truth = {}
     for r in exact:
         truth.setdefault(r["window_start"], {})[r["hashtag"]] = r["count"]
