@@ -25,18 +25,18 @@ from chirpscope.streaming.views import await_all, read_topics, read_views, start
 log = logging.getLogger(__name__)
 
 
-def envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, POST_STREAM)
 
 
-def scored_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, SCORED_POSTS)
 
 
 def run_scoring(spark: SparkSession, data_dir: str, root: str) -> str:
     """Run the scoring stream over the envelope table; return the checked-records path."""
     records = f"{root}/records"
-    q = scoring.start_scoring(envelope_stream(spark, data_dir), load_lexicon(spark, data_dir),
+    q = scoring.start_scoring(_envelope_stream(spark, data_dir), load_lexicon(spark, data_dir),
                               records, f"{root}/checkpoints/scoring")
     q.awaitTermination()
     return records
@@ -90,32 +90,32 @@ def run_streaming_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintain_sentiment_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven sentiment views kept by streaming queries over the scored posts."""
-    views, _, _ = _maintain(spark, scored_post_stream(spark, data_dir), SENTIMENT_STORES, "sentiment-views")
+    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), SENTIMENT_STORES, "sentiment-views")
     return views.select("store", "key", "window_start", "window_end", *CLASS_COLUMNS)
 
 
 def maintain_hashtag_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two hashtag views kept by streaming queries over the scored posts."""
-    views, _, _ = _maintain(spark, scored_post_stream(spark, data_dir), HASHTAG_STORES, "hashtag-views")
+    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), HASHTAG_STORES, "hashtag-views")
     return views.select("store", F.col("key").alias("hashtag"), "window_start", "window_end", "count")
 
 
 def publish_view_topics(spark: SparkSession, data_dir: str, prefix: str = "demo") -> DataFrame:
     """Maintain all nine views and publish each one's updates to its own prefixed topic folder."""
     stores = list(STORES)
-    _, root, _ = _maintain(spark, scored_post_stream(spark, data_dir), stores, "view-topics", topics=True)
+    _, root, _ = _maintain(spark, _scored_post_stream(spark, data_dir), stores, "view-topics", topics=True)
     return read_topics(spark, f"{root}/topics", stores, prefix)
 
 
 def stream_sentiment_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-author distribution from the scored post stream."""
-    views, _, _ = _maintain(spark, scored_post_stream(spark, data_dir), ["sentiment-by-user"], "by-user")
+    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), ["sentiment-by-user"], "by-user")
     return views.select(F.col("key").alias("nick"), *CLASS_COLUMNS)
 
 
 def stream_hashtag_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-tag, per-day occurrence counts from the scored post stream."""
-    views, _, _ = _maintain(spark, scored_post_stream(spark, data_dir), ["hashtags-by-day"], "tags-by-day")
+    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), ["hashtags-by-day"], "tags-by-day")
     return views.select(F.col("key").alias("hashtag"), "window_start", "window_end", "count")
 
 
@@ -126,7 +126,7 @@ def stream_sentiment_by_calendar_month(spark: SparkSession, data_dir: str, laten
     parsed event time (with an optional lateness allowance) and months are summed from
     the stored days when read.
     """
-    posts = with_event_time(scored_post_stream(spark, data_dir))
+    posts = with_event_time(_scored_post_stream(spark, data_dir))
     views, _, _ = _maintain(spark, posts, ["sentiment-by-day"], "calendar-month", lateness=lateness,
                             time_col="event_time")
     days = views.withColumn("month_start", F.trunc(F.to_date("window_start"), "month"))
@@ -141,7 +141,7 @@ def approx_top_hashtags_per_day(spark: SparkSession, data_dir: str, k: int = 10,
     so memory stays bounded however many distinct tags a busy day brings.
     """
     root = fresh_dir(spark, "approx-top-tags")
-    query, schema = sketches.start_sketches(scored_post_stream(spark, data_dir), f"{root}/sketches",
+    query, schema = sketches.start_sketches(_scored_post_stream(spark, data_dir), f"{root}/sketches",
                                             f"{root}/checkpoints", days=1, max_items_tracked=max_items_tracked)
     query.awaitTermination()
     return sketches.read_top(spark, f"{root}/sketches", schema, k)
