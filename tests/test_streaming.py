@@ -128,3 +128,16 @@ def test_compacted_view_reads_like_the_full_history(spark, tmp_path):
     assert compact(spark, root, ["key"], schema) == 2
     batch(3, [("a", 3)])
     assert current() == [("a", 3), ("b", 5), ("c", 1)]
+
+
+def test_scoring_with_bounded_dedupe_state_equals_batch(spark, sf001, tmp_path):
+    from chirpscope.plans.ingest import load_lexicon
+    from chirpscope.sources.tables import POST_STREAM, stream_table
+    from chirpscope.streaming import scoring
+
+    records = str(tmp_path / "records")
+    query = scoring.start_scoring(stream_table(spark, sf001, POST_STREAM), load_lexicon(spark, sf001), records,
+                                  str(tmp_path / "checkpoint"), dedupe_horizon="3650 days")
+    query.awaitTermination()
+    stored = scoring.analysed(scoring.read_records(spark, records))
+    assert_equal_frames(stored, ingest.analysed_posts(spark, sf001))
