@@ -4,9 +4,12 @@ Envelopes are (kafka_partition, kafka_offset, key, value, record_time). A record
 (kafka_partition, kafka_offset): copies of a record from overlapping dumps are one
 record, while producer retries (same payload at a new offset) stay separate records.
 
-The steps are: keep one row per record, classify the payload (accepted, rejected with a
-reason, skipped), decode accepted payloads into post fields, parse the post's own time
-and label the body. Rejected records go to a quarantine side table.
+The steps are: classify the payload (accepted, rejected with a reason, skipped), decode
+accepted payloads into post fields, keep one row per record, parse the post's own time
+and label the body. Rejected records go to a quarantine side table. In batch, copies are
+dropped after classification and decoding (copies are identical rows, so they classify
+alike), so the deduplication shuffle carries decoded fields or narrow status columns
+instead of raw JSON text; a stream deduplicates first, in its state store.
 """
 
 from __future__ import annotations
