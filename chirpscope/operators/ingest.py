@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chirpscope.functions import payloads
 from chirpscope.functions.timestamps import event_time
-from chirpscope.operators.scoring import Lexicon, lexicon_label
+from chirpscope.operators.scoring import Lexicon, label_posts, lexicon_label
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 ANALYSED_COLUMNS = ["kafka_partition", "kafka_offset", "id", "nick", "body", "timestamp",
@@ -100,13 +100,19 @@ def fail_on_reject(classified: DataFrame) -> None:
                               f"offset {r['kafka_offset']}: {r['reason']}")
 
 
-def analyse(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the post's own time as an instant and its lexicon sentiment label."""
-    return posts.withColumns({"event_time": event_time("timestamp"),
-                              "sentiment": lexicon_label(lexicon, "body")})
+def analyse(posts: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
+    """Add the post's own time as an instant and its lexicon sentiment label.
+
+    ``lexicon`` is an inlined :class:`Lexicon`, or the lexicon table, which is inlined
+    when small enough and applied by joins otherwise.
+    """
+    timed = posts.withColumn("event_time", event_time("timestamp"))
+    if isinstance(lexicon, Lexicon):
+        return timed.withColumn("sentiment", lexicon_label(lexicon, "body"))
+    return label_posts(timed, lexicon)
 
 
-def analysed_posts(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True,
+def analysed_posts(envelopes: DataFrame, lexicon: Lexicon | DataFrame, deduplicate: bool = True,
                    on_error: str = "quarantine") -> DataFrame:
     """The scoring job in batch form: accepted -> decoded -> distinct records -> labelled.
 

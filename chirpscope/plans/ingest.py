@@ -9,7 +9,7 @@ from chirpscope.functions.text import strip_non_ascii
 from chirpscope.functions.timestamps import event_time, wall_time
 from chirpscope.operators import ingest
 from chirpscope.operators.lateness import late_records
-from chirpscope.operators.scoring import Lexicon, label_of_score, lexicon_label
+from chirpscope.operators.scoring import Lexicon, label_posts
 from chirpscope.operators.views import all_views
 from chirpscope.schemas import VIEW_COLUMNS
 from chirpscope.session import fresh_dir
@@ -52,28 +52,31 @@ def strip_non_ascii_body(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.withColumn("clean_body", strip_non_ascii("body"))
 
 
+def _lexicon_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SENTIMENT_LEXICON)
+
+
 def score_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score and label of every scored post body (its stored label ignored)."""
-    lexicon = load_lexicon(spark, data_dir)
     posts = read_table(spark, data_dir, SCORED_POSTS).select("id", "body")
-    scored = posts.withColumn("score", lexicon.score("body"))
-    return scored.withColumn("sentiment", label_of_score("score"))
+    scored = label_posts(posts, _lexicon_table(spark, data_dir), score_col="score", label_col="sentiment")
+    return scored.select("id", "body", "score", "sentiment")
 
 
 def compare_scorer_with_upstream_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of (stored upstream label, lexicon label) pairs over posts with a body."""
-    lexicon = load_lexicon(spark, data_dir)
-    posts = read_table(spark, data_dir, SCORED_POSTS).select("body", "sentiment").where(F.col("body").isNotNull())
-    pairs = posts.select(F.col("sentiment").alias("upstream"), lexicon_label(lexicon, "body").alias("predicted"))
-    return pairs.groupBy("upstream", "predicted").agg(F.count(F.lit(1)).alias("posts"))
+    posts = read_table(spark, data_dir, SCORED_POSTS).select("body", F.col("sentiment").alias("upstream"))
+    labelled = label_posts(posts.where(F.col("body").isNotNull()), _lexicon_table(spark, data_dir),
+                           label_col="predicted")
+    return labelled.groupBy("upstream", "predicted").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of (human rating, lexicon label) pairs over every rating with a label."""
-    lexicon = load_lexicon(spark, data_dir)
-    ratings = read_table(spark, data_dir, RATED_POSTS).select("body", "label").where(F.col("label").isNotNull())
-    pairs = ratings.select(F.col("label").alias("rater_label"), lexicon_label(lexicon, "body").alias("predicted"))
-    return pairs.groupBy("rater_label", "predicted").agg(F.count(F.lit(1)).alias("ratings"))
+    ratings = read_table(spark, data_dir, RATED_POSTS).select("body", F.col("label").alias("rater_label"))
+    labelled = label_posts(ratings.where(F.col("rater_label").isNotNull()), _lexicon_table(spark, data_dir),
+                           label_col="predicted")
+    return labelled.groupBy("rater_label", "predicted").agg(F.count(F.lit(1)).alias("ratings"))
 
 
 def late_posts_zero_grace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def late_posts_zero_grace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job over the whole envelope table, in batch."""
-    return ingest.analysed_posts(_envelopes(spark, data_dir), load_lexicon(spark, data_dir))
+    return ingest.analysed_posts(_envelopes(spark, data_dir), _lexicon_table(spark, data_dir))
 
 
 def backfill_views_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def backfill_views_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the quarantine and the analysed posts, then the views into a new folder that
     replaces the previous version as a whole; returns the stored views.
     """
-    lexicon = load_lexicon(spark, data_dir)
+    lexicon = _lexicon_table(spark, data_dir)
     envelopes = _envelopes(spark, data_dir)
     root = fresh_dir(spark, "backfill")
     ingest.quarantined_records(envelopes).write.mode("overwrite").parquet(f"{root}/quarantine")

@@ -161,3 +161,26 @@ def test_fail_mode_stops_at_a_rejected_payload(spark):
     assert analysed_posts(df, TEST_LEXICON).count() == 1
     with pytest.raises(ValueError, match="rejected payload at partition 0 offset 1: unknown_field"):
         analysed_posts(df, TEST_LEXICON, on_error="fail")
+
+
+def lexicon_table(spark, lexicon):
+    rows = [(t, w, t in lexicon.negators) for t, w in lexicon.weights.items()]
+    return spark.createDataFrame(rows, "term string, weight int, is_negator boolean")
+
+
+def test_large_lexicon_path_matches_inline_rule(spark, monkeypatch):
+    from chirpscope.operators import scoring
+
+    rng = random.Random(11)
+    words = ["love", "Great", "good", "bad", "HATE", "awful", "not", "no", "never", "it's", "café", "x", "!", " "]
+    bodies = [b for b, _, _ in TEMPLATES] + [
+        "".join(rng.choice(words) + rng.choice([" ", "", ","]) for _ in range(rng.randint(0, 10))) for _ in range(100)]
+    posts = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id int, body string")
+    table = lexicon_table(spark, TEST_LEXICON)
+    monkeypatch.setattr(scoring, "MAX_LEXICON_TERMS", 2)
+    assert not scoring.fits_inline(table)
+    got = {r["id"]: (r["score"], r["sentiment"]) for r in scoring.label_posts(posts, table, score_col="score").collect()}
+    want = {i: brute_force_score(b, TEST_LEXICON.weights, TEST_LEXICON.negators) for i, b in enumerate(bodies)}
+    assert {i: s for i, (s, _) in got.items()} == want
+    labels = {r["id"]: r["l"] for r in posts.select("id", label_of_score(TEST_LEXICON.score("body")).alias("l")).collect()}
+    assert {i: l for i, (_, l) in got.items()} == labels
