@@ -20,6 +20,7 @@ from chirpscope.schemas import CLASS_COLUMNS, HASHTAG_STORES, SENTIMENT_STORES,
 from chirpscope.session import fresh_dir
 from chirpscope.sources.tables import POST_STREAM, SCORED_POSTS, stream_table
 from chirpscope.streaming import scoring, sketches
+from chirpscope.streaming.app import current_views, run_to_completion
 from chirpscope.streaming.views import await_all, read_topics, read_views, start_views
 
 log = logging.getLogger(__name__)
@@ -81,11 +82,8 @@ def _maintain(spark: SparkSession, posts: DataFrame, stores, name: str, lateness
 def run_streaming_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole service: score the envelope stream once, then keep all nine views current."""
     root = fresh_dir(spark, "streaming-app")
-    records = run_scoring(spark, data_dir, root)
-    posts = scoring.analysed(scoring.stream_records(spark, records))
-    queries = start_views(posts, list(STORES), f"{root}/views", f"{root}/checkpoints/views")
-    await_all(queries)
-    return read_views(spark, f"{root}/views", list(STORES))
+    run_to_completion(spark, _envelope_stream(spark, data_dir), load_lexicon(spark, data_dir), root)
+    return current_views(spark, root)
 
 
 def maintain_sentiment_views(spark: SparkSession, data_dir: str) -> DataFrame:

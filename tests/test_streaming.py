@@ -141,3 +141,20 @@ def test_scoring_with_bounded_dedupe_state_equals_batch(spark, sf001, tmp_path):
     query.awaitTermination()
     stored = scoring.analysed(scoring.read_records(spark, records))
     assert_equal_frames(stored, ingest.analysed_posts(spark, sf001))
+
+
+def test_service_started_side_by_side_reaches_the_batch_views(spark, sf001, tmp_path, batch_views):
+    from chirpscope.plans.ingest import load_lexicon
+    from chirpscope.sources.tables import POST_STREAM, stream_table
+    from chirpscope.streaming.app import current_views, start_app
+
+    root = str(tmp_path / "service")
+    app = start_app(spark, stream_table(spark, sf001, POST_STREAM), load_lexicon(spark, sf001), root,
+                    trigger={"processingTime": "1 second"})
+    try:
+        app.scoring.processAllAvailable()
+        for q in app.queries():
+            q.processAllAvailable()
+    finally:
+        app.stop()
+    assert_equal_frames(current_views(spark, root), batch_views)
