@@ -14,7 +14,7 @@ grouping keys, so Catalyst pushes them below the aggregate into the Parquet scan
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ _INTEGER = r"^\s*-?\d+\s*\z"
 
 
 def _as_of(as_of) -> Column:
+    """The read instant as a column; text and naive datetimes are taken as UTC."""
     if isinstance(as_of, Column):
         return as_of
-    if isinstance(as_of, datetime):
-        return F.lit(as_of)
-    return F.to_timestamp(F.lit(str(as_of)))
+    if not isinstance(as_of, datetime):
+        as_of = datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=timezone.utc)
+    return F.lit(as_of)
 
 
 def newest_updates(log: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:

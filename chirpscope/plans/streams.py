@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpscope.functions.distribution import summed_counts
+from chirpscope.functions.timestamps import utc_month_start
 from chirpscope.operators.distributions import with_event_time
 from chirpscope.plans.ingest import load_lexicon
 from chirpscope.schemas import CLASS_COLUMNS, HASHTAG_STORES, SENTIMENT_STORES, STORES
@@ -127,7 +128,7 @@ def stream_sentiment_by_calendar_month(spark: SparkSession, data_dir: str, laten
     posts = with_event_time(_scored_post_stream(spark, data_dir))
     views, _, _ = _maintain(spark, posts, ["sentiment-by-day"], "calendar-month", lateness=lateness,
                             time_col="event_time")
-    days = views.withColumn("month_start", F.trunc(F.to_date("window_start"), "month"))
+    days = views.withColumn("month_start", utc_month_start("window_start"))
     return days.groupBy("month_start").agg(*summed_counts())
 
 
