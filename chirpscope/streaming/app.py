@@ -51,21 +51,27 @@ class App:
 
 def start_app(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root: str,
               trigger: dict | None = None, lateness: str | None = None,
-              dedupe_horizon: str | None = None, with_top_tags: bool = True) -> App:
-    """Start scoring, the nine view queries and the daily top-tags sketch, all at once."""
+              dedupe_horizon: str | None = None, with_top_tags: bool = True,
+              topic_prefix: str | None = None) -> App:
+    """Start scoring, the nine view queries and the daily top-tags sketch, all at once.
+
+    With ``topic_prefix`` each view also publishes its changed totals per micro-batch to
+    its own topic folder ``<root>/topics/<prefix>-<store>``.
+    """
     trigger = trigger or {"processingTime": "1 minute"}
     score = scoring.start_scoring(envelopes, lexicon, f"{root}/records", f"{root}/checkpoints/scoring",
                                   trigger=trigger, dedupe_horizon=dedupe_horizon)
     app = App(root=root, scoring=score)
-    _start_downstream(spark, app, trigger, lateness, with_top_tags)
+    _start_downstream(spark, app, trigger, lateness, with_top_tags, topic_prefix)
     return app
 
 
 def _start_downstream(spark: SparkSession, app: App, trigger: dict, lateness: str | None,
-                      with_top_tags: bool) -> None:
+                      with_top_tags: bool, topic_prefix: str | None = None) -> None:
     posts = scoring.analysed(scoring.stream_records(spark, app.records))
+    topics = {"topics_root": f"{app.root}/topics", "topic_prefix": topic_prefix} if topic_prefix else {}
     app.views = start_views(posts, list(STORES), app.view_root, f"{app.root}/checkpoints/views",
-                            lateness=lateness, trigger=trigger)
+                            lateness=lateness, trigger=trigger, **topics)
     if with_top_tags:
         app.top_tags, _ = sketches.start_sketches(posts, f"{app.root}/top-tags", f"{app.root}/checkpoints/top-tags",
                                                   lateness=lateness, trigger=trigger)
