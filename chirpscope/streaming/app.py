@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chirpscope.operators.scoring import Lexicon
 from chirpscope.schemas import STORES
@@ -32,6 +33,7 @@ class App:
     scoring: StreamingQuery
     views: list[StreamingQuery] = field(default_factory=list)
     top_tags: StreamingQuery | None = None
+    top_tags_schema: StructType | None = None
 
     @property
     def records(self) -> str:
@@ -73,8 +75,8 @@ def _start_downstream(spark: SparkSession, app: App, trigger: dict, lateness: st
     app.views = start_views(posts, list(STORES), app.view_root, f"{app.root}/checkpoints/views",
                             lateness=lateness, trigger=trigger, **topics)
     if with_top_tags:
-        app.top_tags, _ = sketches.start_sketches(posts, f"{app.root}/top-tags", f"{app.root}/checkpoints/top-tags",
-                                                  lateness=lateness, trigger=trigger)
+        app.top_tags, app.top_tags_schema = sketches.start_sketches(
+            posts, f"{app.root}/top-tags", f"{app.root}/checkpoints/top-tags", lateness=lateness, trigger=trigger)
 
 
 def run_to_completion(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root: str,
@@ -95,6 +97,11 @@ def current_views(spark: SparkSession, app_root: str) -> DataFrame:
     return read_views(spark, f"{app_root}/views", list(STORES))
 
 
+def top_tags(spark: SparkSession, app: App, k: int = 10) -> DataFrame:
+    """Estimated top k tags of every day the service has seen."""
+    return sketches.read_top(spark, f"{app.root}/top-tags", app.top_tags_schema, k)
+
+
 def compact_app_views(spark: SparkSession, app_root: str) -> dict[str, int | None]:
     """Snapshot every stored view of a service (run periodically, alongside the service)."""
     return compact_views(spark, f"{app_root}/views", list(STORES))

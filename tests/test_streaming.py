@@ -158,3 +158,7 @@ def test_service_started_side_by_side_reaches_the_batch_views(spark, sf001, tmp_
     finally:
         app.stop()
     assert_equal_frames(current_views(spark, root), batch_views)
+    from chirpscope.streaming.app import top_tags
+
+    daily = top_tags(spark, app).collect()
+    assert daily and all(r["estimate"] >= 1 for r in daily)
