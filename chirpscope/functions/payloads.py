@@ -41,11 +41,11 @@ def _is_container(v: Column) -> Column:
 def reject_reason(value, parsed) -> Column:
     """The reject reason of a non-null payload, or null when it is acceptable."""
     value, parsed = _col(value), _col(parsed)
+    # Only a JSON object casts to a map; arrays, scalars and JSON null give null.
     fields = parsed.try_cast("map<string,variant>")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     unknown = F.exists(F.map_keys(fields), lambda k: ~k.isin(*POST_FIELDS))
     bad_type = F.exists(F.map_values(fields), _is_container)
-    return (F.when(parsed.isNull() | ~is_object | fields.isNull(), F.lit(MALFORMED))
+    return (F.when(parsed.isNull() | fields.isNull(), F.lit(MALFORMED))
             .when(unknown, F.lit(UNKNOWN_FIELD))
             .when(bad_type, F.lit(BAD_TYPE)))
 
