@@ -8,7 +8,10 @@ least 0.8. The join is exact and never compares all pairs:
 2. Documents that link must share one of their first, rarest shingles, and their sizes
    differ by a fifth at most. The inverted lists of those shingles say which sets belong
    together: all sets of one list go to the cell of the first set in it.
-3. Within a cell, a T-occurrence search finds for each set the others that reach the
+3. Each set has a signature of one to two bits per shingle. Two signatures differ in no more
+   bits than their sets differ in shingles, so sets without a possible partner leave the cell
+   before any shingles are moved.
+4. Within a cell, a T-occurrence search finds for each set the others that reach the
    required overlap: short inverted lists are merged by counting, and the long lists are
    only probed by binary search for the sets that can still reach it.
 
@@ -52,8 +55,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     result.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    summary = written(docs.mapInArrow(_summarise, "doc_id long, n_shingles long, set_id long, block int, counts binary"),
-                      "shingle-sets")
+    summary = written(docs.mapInArrow(_summarise, "doc_id long, n_shingles long, set_id long, signature binary, "
+                                                  "block int, counts binary"), "shingle-sets")
     sets = summary.where("block is null").select("doc_id", "n_shingles", "set_id")
     levels, shingles = _frequency_levels(summary)
     tasks = max(1, math.ceil(0.35 * shingles / _POSTINGS_PER_TASK),
@@ -61,12 +64,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pairs = (docs.select("text").mapInArrow(_postings(levels, 4 * tasks), "bucket int, tokens binary, sets binary")
              .repartition(tasks, "bucket").mapInArrow(_first_of_list, "cell long, set_id long"))
     members = written(pairs.distinct(), "list-members")
-    first = (sets.where("n_shingles > 0").groupBy("set_id")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    first = (summary.where("n_shingles > 0").groupBy("set_id")
+             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                  F.first("signature").alias("signature")))
     first = written(first, "distinct-sets")
     cells = written(_blocks(members, first), "cells")
-    found = written(_searched(_with_sets(cells, docs)), "found")
-    again = _left_over(cells, found)
+    found = written(_searched(_with_sets(_screened(cells), docs)), "found")
+    again = _screened(_left_over(cells, found))
     links = found.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     if not again.isEmpty():
         more = _searched(_with_sets(again, docs))
@@ -108,15 +112,23 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, offsets = shingle_sets(batch.column("text"))
         counts += np.bincount((hashes % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
         n = batch.num_rows
+        signatures = [_signature(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_ids(hashes, offsets)),
-             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "block", "counts"])
+             pa.array(signatures, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+            ["doc_id", "n_shingles", "set_id", "signature", "block", "counts"])
     blocks = [part.astype(np.uint32).tobytes() for part in np.split(counts, _COUNTER_BLOCKS)]
     empty = pa.nulls(_COUNTER_BLOCKS, pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [empty, empty, empty, pa.array(range(_COUNTER_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())],
-        ["doc_id", "n_shingles", "set_id", "block", "counts"])
+        [empty, empty, empty, pa.nulls(_COUNTER_BLOCKS, pa.binary()), pa.array(range(_COUNTER_BLOCKS), pa.int32()),
+         pa.array(blocks, pa.binary())], ["doc_id", "n_shingles", "set_id", "signature", "block", "counts"])
+
+
+def _signature(hashes: np.ndarray) -> bytes:
+    """Whether an odd number of hashes falls on each bit; a power of two of bits, at least one per hash."""
+    bits = 1 << max(6, (len(hashes) - 1).bit_length())
+    places = (hashes >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).tobytes()
 
 
 def _frequency_levels(summary: DataFrame) -> tuple[np.ndarray, int]:
@@ -236,30 +248,82 @@ def _blocks(members: DataFrame, first: DataFrame) -> DataFrame:
     sizes = written(sizes, "cell-sizes")
     dealt = members.join(sizes, "cell").select(
         "cell", F.pmod(F.xxhash64("set_id", "cell"), "blocks").cast("int").alias("block"), "blocks", "set_id", "doc_id",
-        F.lit(0).alias("part"))
+        "n_shingles", "signature", F.lit(0).alias("part"))
     heads = (sizes.join(first.withColumnRenamed("set_id", "cell"), "cell")
              .select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks",
-                     F.col("cell").alias("set_id"), "doc_id", F.lit(0).alias("part")))
+                     F.col("cell").alias("set_id"), "doc_id", "n_shingles", "signature", F.lit(0).alias("part")))
     return dealt.unionByName(heads).withColumn("role", F.lit("both"))
 
 
 def _left_over(cells: DataFrame, found: DataFrame) -> DataFrame:
     """Sets of split cells that did not join the first set's group, against all blocks of their cell."""
-    split = cells.where("blocks > 1")
-    asked = found.where("not with_first").join(split.select("cell", "block", "blocks", "set_id", "doc_id"),
-                                               ["cell", "block", "set_id"])
-    asked = asked.select("cell", F.col("block").alias("own"), "blocks", "set_id", "doc_id")
-    asked = written(asked, "asked-sets")
-    parts = asked.groupBy("cell").agg(F.ceil(F.count("*") / _SETS_PER_BLOCK).cast("int").alias("parts"))
-    parts = written(parts, "asked-parts")
+    split = cells.where("blocks > 1").drop("role", "part")
+    joined = found.where("with_first").select("cell", "block", "set_id")
+    asked = written(split.where("set_id <> cell").join(joined, ["cell", "block", "set_id"], "left_anti")
+                    .withColumnRenamed("block", "own"), "asked-sets")
+    parts = written(asked.groupBy("cell").agg(F.ceil(F.count("*") / _SETS_PER_BLOCK).cast("int").alias("parts")), "asked-parts")
     queries = (asked.join(parts, "cell")
                .withColumn("part", F.pmod(F.xxhash64("set_id", "cell"), "parts").cast("int"))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block <> own")
-               .select("cell", "block", "set_id", "doc_id", "part", F.lit("query").alias("role")))
-    index = (split.drop("part").join(parts, "cell")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("cell", "block", "set_id", "doc_id", "part", F.lit("index").alias("role")))
-    return written(queries.unionByName(index), "second-search")
+               .drop("own", "parts").withColumn("role", F.lit("query")))
+    index = (split.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .drop("parts").withColumn("role", F.lit("index")))
+    return queries.unionByName(index)
+
+
+def _screened(cells: DataFrame) -> DataFrame:
+    """Keep the sets whose signature allows a link with another set of their block."""
+    keys = ["cell", "block", "part"]
+    return written(cells.select(*keys, "set_id", "doc_id", "role", "n_shingles", "signature")
+                   .repartition(*keys).sortWithinPartitions(*keys)
+                   .mapInArrow(_screen_blocks, "cell long, block int, part int, set_id long, doc_id long, role string"), "screened")
+
+
+def _screen_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+
+    def screened(rows: pa.Table) -> list[pa.RecordBatch]:
+        sizes, roles = rows["n_shingles"].to_numpy(), rows["role"].to_numpy()
+        signatures = [np.frombuffer(s.as_py(), dtype=np.uint8) for s in rows["signature"]]
+        keys = np.stack([rows[c].to_numpy() for c in ("cell", "block", "part")])
+        cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        possible = np.concatenate([
+            possible_links(signatures[a:b], sizes[a:b], roles[a:b] != "index", roles[a:b] != "query")
+            for a, b in zip(cuts, np.append(cuts[1:], len(sizes)))])
+        kept = rows.select(["cell", "block", "part", "set_id", "doc_id", "role"]).filter(pa.array(possible))
+        return kept.combine_chunks().to_batches()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in ("cell", "block", "part")])
+        last = int((keys == keys[:, -1:]).all(axis=0).argmax())  # the last block may go on in the next batch
+        previous = held[0] if held else None
+        if last or previous is not None and any(
+                previous.column(c)[0] != batch.column(c)[0] for c in ("cell", "block", "part")):
+            yield from screened(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from screened(pa.Table.from_batches(held))
+
+
+def possible_links(signatures: list[np.ndarray], sizes: np.ndarray, asks: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Whether each set may link with another, of which one asks and the other is listed.
+
+    Sets x and y of similarity 0.8 differ in at most (|x| + |y|) / 9 shingles. Longer
+    signatures are folded to the shortest, which can only lower the number of differing bits.
+    """
+    width = min(map(len, signatures))
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in signatures]).view(np.uint64)
+    possible = np.zeros(len(sizes), dtype=bool)
+    for i in np.flatnonzero(asks):
+        apart = np.bitwise_count(folded ^ folded[i]).sum(axis=1, dtype=np.int64)
+        close = listed & (9 * apart <= sizes + sizes[i])
+        close[i] = False
+        possible |= close
+        possible[i] |= close.any()
+    return possible
 
 
 def _with_sets(cells: DataFrame, docs: DataFrame) -> DataFrame:
