@@ -40,6 +40,7 @@ _POSTINGS_PER_TASK = 4_000_000
 _POSTINGS_PER_ROW = 2_000_000
 _SETS_PER_BLOCK = 192
 _SHINGLES_PER_BLOCK = 2_000_000
+_SPOTS = 1 << 20
 # Sets that link differ in size by a factor of 1.25 at most, so they lie in the same or in
 # neighbouring bands of this width.
 _BAND = math.log(1.26)
@@ -328,8 +329,12 @@ def possible_links(signatures: list[np.ndarray], sizes: np.ndarray, asks: np.nda
 
 def _with_sets(cells: DataFrame, docs: DataFrame) -> DataFrame:
     """Attach each set's shingles, read again from the text of one document that has them."""
-    wanted = cells.groupBy("doc_id", "set_id").agg(F.collect_set(F.struct("cell", "block", "part", "role")).alias("cells"))
-    joined = docs.join(written(wanted, "wanted-sets"), "doc_id").select("text", "set_id", "cells")
+    wanted = written(cells.groupBy("doc_id", "set_id").agg(
+        F.collect_set(F.struct("cell", "block", "part", "role")).alias("cells")), "wanted-sets")
+    # Most texts are not wanted. A broadcast of at most _SPOTS numbers keeps them out of the shuffle.
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(_SPOTS))
+    near = docs.join(F.broadcast(wanted.select(spot.alias("spot")).distinct()), spot == F.col("spot"), "left_semi")
+    joined = near.join(wanted, "doc_id").select("text", "set_id", "cells")
     rows = joined.mapInArrow(
         _encode_sets, "set_id long, shingles binary, cells array<struct<cell long, block int, part int, role string>>")
     return rows.select("set_id", "shingles", F.inline("cells"))
