@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a written table with each row in ``document`` and its number in ``row``.
+    """``docs`` with each row in ``document`` and a number of its own in ``row``.
 
     Decisions about single rows can be joined back by that number, whatever columns there are
-    and however often an identifier is repeated.
+    and however often an identifier is repeated. The number is a 64-bit hash of the row's file
+    and place there, so it is the same in every reading; rows that do not come straight from
+    files are written first.
     """
-    return written(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "documents")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), place.alias("row"))
+    except AnalysisException:
+        return numbered(written(docs, "documents"))
 
 
 def ascii_lower(text) -> F.Column:
