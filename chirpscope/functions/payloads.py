@@ -29,8 +29,15 @@ def _col(c) -> Column:
 
 
 def parse(value) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(value))
+    """The payload as a VARIANT, or null when it is not exactly one JSON value.
+
+    A JSON parser may stop after the first value. The payload is therefore parsed as the first
+    of two elements of an array; the second is its digest, so nothing else can stand between.
+    """
+    value = _col(value)
+    digest = F.md5(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _is_container(v: Column) -> Column:
@@ -62,10 +69,18 @@ def status(value, reason) -> Column:
             .otherwise(F.lit(ACCEPTED)))
 
 
-def post_fields(parsed) -> list[Column]:
+def post_fields(value, parsed) -> list[Column]:
     """id, timestamp, nick and body of an accepted payload, as text.
 
-    Escapes are resolved, numbers and booleans become their text, JSON null gives null.
+    Escapes are resolved, numbers keep the text they have in the payload, booleans become
+    their text, and JSON null gives null.
     """
-    parsed = _col(parsed)
-    return [F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in POST_FIELDS]
+    return [_field_text(_col(value), _col(parsed), name).alias(name) for name in POST_FIELDS]
+
+
+def _field_text(value: Column, parsed: Column, name: str) -> Column:
+    text = F.try_variant_get(parsed, f"$.{name}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    # Quotes inside a JSON string are escaped, so this can only match the key itself.
+    written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(kind.rlike("BIGINT|DECIMAL|DOUBLE|FLOAT") & (written != ""), written).otherwise(text)

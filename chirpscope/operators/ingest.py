@@ -72,7 +72,7 @@ def quarantined_records(envelopes: DataFrame) -> DataFrame:
 def decoded(classified: DataFrame) -> DataFrame:
     """Accepted records with their decoded post fields, envelope key and record time."""
     accepted = classified.where(F.col("status") == payloads.ACCEPTED)
-    return accepted.select(*RECORD_KEY, "key", "record_time", *payloads.post_fields("parsed"))
+    return accepted.select(*RECORD_KEY, "key", "record_time", *payloads.post_fields("value", "parsed"))
 
 
 def decoded_records(envelopes: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def decoded_records(envelopes: DataFrame) -> DataFrame:
     not pushed under (and duplicated into) the parsing projection.
     """
     checked = classify(envelopes).select(*RECORD_KEY, "key", "record_time", "status",
-                                         *payloads.post_fields("parsed"))
+                                         *payloads.post_fields("value", "parsed"))
     accepted = distinct_records(checked).where(F.col("status") == payloads.ACCEPTED)
     return accepted.drop("status")
 
@@ -103,8 +103,7 @@ def fail_on_reject(classified: DataFrame) -> None:
 def analyse(posts: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """Add the post's own time as an instant and its lexicon sentiment label.
 
-    ``lexicon`` is an inlined :class:`Lexicon`, or the lexicon table, which is inlined
-    when small enough and applied by joins otherwise.
+    ``lexicon`` is a :class:`Lexicon` or the table to read one from.
     """
     timed = posts.withColumn("event_time", event_time("timestamp"))
     if isinstance(lexicon, Lexicon):

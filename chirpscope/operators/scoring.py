@@ -5,14 +5,14 @@ has its weight negated. Tokens come from :func:`chirpscope.functions.text.tokens
 map to labels: <= -2 VERY_NEGATIVE, -1 NEGATIVE, 0 NEUTRAL, 1 POSITIVE, >= 2
 VERY_POSITIVE. A null body has a null score and label; a body with no tokens scores 0.
 
-The lexicon is a small dimension table. Its size is checked, then it is turned into one
-constant map that Catalyst folds into the expression, so scoring is a per-row JVM
-expression with no join and no shuffle. A lexicon too large to inline is applied exactly
-with joins instead (:func:`score_by_join`); :func:`label_posts` picks the way.
+The lexicon is a small dimension table. Its size is checked, then it becomes one constant map
+in the expression, so batch jobs and streams score each row in the JVM with no join and no
+shuffle. A larger table is refused.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,14 +22,8 @@ from pyspark.sql import functions as F
 from chirpscope.functions.text import tokens
 from chirpscope.schemas import LABELS
 
-# Largest lexicon inlined into the scoring expression and shipped with every task; a
-# larger table is applied with joins.
-MAX_LEXICON_TERMS = 200_000
-
-
-def fits_inline(lexicon: DataFrame) -> bool:
-    """Whether the lexicon table is small enough to inline (at most MAX_LEXICON_TERMS terms)."""
-    return lexicon.where(F.col("term").isNotNull()).limit(MAX_LEXICON_TERMS + 1).count() <= MAX_LEXICON_TERMS
+# Largest lexicon that becomes part of the scoring expression.
+MAX_LEXICON_TERMS = 20_000
 
 
 class Lexicon:
@@ -42,21 +36,16 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
         table = lexicon.select("term", "weight", "is_negator").where(F.col("term").isNotNull())
-        size = table.limit(MAX_LEXICON_TERMS + 1).count()
-        if size > MAX_LEXICON_TERMS:
-            raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms; refusing to inline it")
-        rows = table.collect()
+        rows = table.limit(MAX_LEXICON_TERMS + 1).collect()
+        if len(rows) > MAX_LEXICON_TERMS:
+            raise ValueError(f"the lexicon has more than {MAX_LEXICON_TERMS} terms")
         weights = {r["term"]: int(r["weight"] or 0) for r in rows}
         negators = {r["term"] for r in rows if r["is_negator"]}
         return cls(weights, negators)
 
     def _entries(self) -> Column:
-        terms = sorted(self.weights)
-        if not terms:
-            return F.create_map().cast("map<string,struct<w:int,n:boolean>>")
-        values = [F.struct(F.lit(self.weights[t]).cast("int").alias("w"),
-                           F.lit(t in self.negators).alias("n")) for t in terms]
-        return F.map_from_arrays(F.array(*[F.lit(t) for t in terms]), F.array(*values))
+        entries = {term: {"w": self.weights[term], "n": term in self.negators} for term in sorted(self.weights)}
+        return F.from_json(F.lit(json.dumps(entries)), "map<string,struct<w:int,n:boolean>>")
 
     def score(self, body) -> Column:
         """Integer score of a body column; null for a null body."""
@@ -123,44 +112,10 @@ def model_scorer(load_model: Callable[[], Callable[[pd.Series], pd.Series]]):
     return label
 
 
-def score_by_join(posts: DataFrame, lexicon: DataFrame, body: str = "body", score_col: str = "score",
-                  label_col: str = "sentiment") -> DataFrame:
-    """The lexicon rule for a lexicon too large to inline, exact, as joins and one aggregation.
-
-    Each token is paired with the token before it; the pairs join the lexicon twice (weight
-    of the token, negator flag of the one before), signed weights are summed per post, and
-    the sums join back to the posts. Hot tokens skew the token join; adaptive execution
-    splits such partitions.
-    """
-    keyed = posts.withColumn("_post", F.monotonically_increasing_id())
-    toks = tokens(body)
-    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    pairs = keyed.where(F.col(body).isNotNull()).select(
-        "_post", F.explode(F.arrays_zip(toks.alias("tok"), before.alias("prev"))).alias("z")).select(
-        "_post", F.col("z.tok").alias("tok"), F.col("z.prev").alias("prev"))
-    terms = lexicon.where(F.col("term").isNotNull())
-    weights = terms.select(F.col("term").alias("tok"), F.col("weight").cast("int").alias("w"))
-    negators = terms.where(F.col("is_negator")).select(F.col("term").alias("prev"), F.lit(True).alias("neg"))
-    signed = (pairs.join(weights, "tok", "left").join(negators, "prev", "left")
-              .select("_post", F.when(F.col("neg"), -F.coalesce("w", F.lit(0)))
-                      .otherwise(F.coalesce("w", F.lit(0))).alias("s")))
-    sums = signed.groupBy("_post").agg(F.sum("s").cast("int").alias("_sum"))
-    scored = keyed.join(sums, "_post", "left").withColumn(
-        score_col, F.when(F.col(body).isNotNull(), F.coalesce("_sum", F.lit(0))))
-    return scored.drop("_post", "_sum").withColumn(label_col, label_of_score(score_col))
-
-
 def label_posts(posts: DataFrame, lexicon: DataFrame, body: str = "body", score_col: str | None = None,
                 label_col: str = "sentiment") -> DataFrame:
-    """Add the lexicon label (and, if ``score_col`` is given, the score) of each post.
-
-    A lexicon within MAX_LEXICON_TERMS is inlined into one expression (no join, no
-    shuffle); a larger one is applied exactly with :func:`score_by_join`.
-    """
-    if fits_inline(lexicon):
-        inline = Lexicon.from_table(lexicon)
-        if score_col:
-            return score_posts(posts, inline, body, score_col, label_col)
-        return posts.withColumn(label_col, inline.label(body))
-    scored = score_by_join(posts, lexicon, body, score_col or "_score", label_col)
-    return scored if score_col else scored.drop("_score")
+    """Add the lexicon label (and, if ``score_col`` is given, the score) of each post."""
+    terms = Lexicon.from_table(lexicon)
+    if score_col:
+        return score_posts(posts, terms, body, score_col, label_col)
+    return posts.withColumn(label_col, terms.label(body))

@@ -53,16 +53,19 @@ class App:
 
 def start_app(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root: str,
               trigger: dict | None = None, lateness: str | None = None,
-              dedupe_horizon: str | None = None, with_top_tags: bool = True,
+              deduplicate: bool = True, with_top_tags: bool = True,
               topic_prefix: str | None = None) -> App:
     """Start scoring, the nine view queries and the daily top-tags sketch, all at once.
 
+    Set ``deduplicate`` to False for a Kafka source, which gives each record once per query;
+    the service then keeps no state per record.
+
     With ``topic_prefix`` each view also publishes its changed totals per micro-batch to
     its own topic folder ``<root>/topics/<prefix>-<store>``.
     """
     trigger = trigger or {"processingTime": "1 minute"}
     score = scoring.start_scoring(envelopes, lexicon, f"{root}/records", f"{root}/checkpoints/scoring",
-                                  trigger=trigger, dedupe_horizon=dedupe_horizon)
+                                  trigger=trigger, deduplicate=deduplicate)
     app = App(root=root, scoring=score)
     _start_downstream(spark, app, trigger, lateness, with_top_tags, topic_prefix)
     return app

@@ -7,7 +7,7 @@ micro-batch replayed after a crash is recognised and not written twice. The anal
 posts and the quarantine are two filters of that table, so they always agree, and the
 view streams read the same table as a stream, scoring nothing again.
 
-Copies of a record are removed with streaming deduplication on the record key.
+Copies of a record are removed by its key, unless the source cannot give any.
 """
 
 from __future__ import annotations
@@ -40,29 +40,20 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True,
-                    dedupe_horizon: str | None = None) -> DataFrame:
+def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True) -> DataFrame:
     """Envelopes -> one row per distinct record with status, reason and, if accepted, the post.
 
     The payload text is kept only for rejected records (the quarantine needs it).
 
-    Without ``dedupe_horizon`` every record key stays in state, so a copy is caught however
-    late it comes and no record is ever dropped. With it (for example ``"7 days"``), a key
-    is forgotten once the watermark on record time passes the record plus the horizon,
-    which bounds state; but Spark's watermark also drops records whose record time is
-    already behind it, so the horizon must exceed the feed's lateness.
+    With ``deduplicate`` every record key stays in state, so a copy is caught however late it
+    comes. A source that gives each record once per query, such as Kafka, needs no
+    deduplication and then keeps no state here.
     """
-    if not deduplicate:
-        records = envelopes
-    elif dedupe_horizon is None:
-        records = envelopes.dropDuplicates(ingest.RECORD_KEY)
-    else:
-        records = envelopes.withWatermark("record_time", dedupe_horizon).dropDuplicatesWithinWatermark(
-            ingest.RECORD_KEY)
+    records = envelopes.dropDuplicates(ingest.RECORD_KEY) if deduplicate else envelopes
     classified = ingest.classify(records)
     accepted = F.col("status") == payloads.ACCEPTED
-    decoded = [F.when(accepted, F.try_variant_get("parsed", f"$.{name}", "string")).alias(name)
-               for name in POST_FIELDS]
+    decoded = [F.when(accepted, text).alias(name)
+               for name, text in zip(POST_FIELDS, payloads.post_fields("value", "parsed"))]
     out = classified.select(
         "kafka_partition", "kafka_offset", "key", "record_time", "status", "reason",
         F.when(F.col("status") == payloads.REJECTED, F.col("value")).alias("value"), *decoded)
@@ -73,9 +64,9 @@ def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool =
 
 def start_scoring(envelopes: DataFrame, lexicon: Lexicon, records_path: str, checkpoint: str,
                   trigger: dict | None = None, query_name: str | None = None,
-                  dedupe_horizon: str | None = None) -> StreamingQuery:
+                  deduplicate: bool = True) -> StreamingQuery:
     """Start the scoring query: append checked records to ``records_path`` (Parquet file sink)."""
-    checked = checked_records(envelopes, lexicon, dedupe_horizon=dedupe_horizon)
+    checked = checked_records(envelopes, lexicon, deduplicate)
     writer = (checked.writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     if query_name:

@@ -82,7 +82,7 @@ def test_payload_classification(spark):
 
 def test_decoded_fields_keep_number_text(spark):
     df = spark.createDataFrame([('{"id": 7, "body": "a\\u00e9 b ", "nick": null}',)], "value string")
-    row = df.select(*payloads.post_fields(payloads.parse("value"))).collect()[0]
+    row = df.select(*payloads.post_fields("value", payloads.parse("value"))).collect()[0]
     assert (row["id"], row["body"], row["nick"], row["timestamp"]) == ("7", "aé b ", None, None)
 
 
@@ -168,19 +168,37 @@ def lexicon_table(spark, lexicon):
     return spark.createDataFrame(rows, "term string, weight int, is_negator boolean")
 
 
-def test_large_lexicon_path_matches_inline_rule(spark, monkeypatch):
+def test_lexicon_of_thousands_of_terms_follows_the_rule(spark):
     from chirpscope.operators import scoring
 
-    rng = random.Random(11)
-    words = ["love", "Great", "good", "bad", "HATE", "awful", "not", "no", "never", "it's", "café", "x", "!", " "]
-    bodies = [b for b, _, _ in TEMPLATES] + [
-        "".join(rng.choice(words) + rng.choice([" ", "", ","]) for _ in range(rng.randint(0, 10))) for _ in range(100)]
+    many = scoring.Lexicon({**{f"word{i}": i % 7 - 3 for i in range(3000)}, **TEST_LEXICON.weights}, TEST_LEXICON.negators)
+    bodies = [b for b, _, _ in TEMPLATES] + ["word4 word13", "not word6", "word2999 x", None]
     posts = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id int, body string")
-    table = lexicon_table(spark, TEST_LEXICON)
+    got = {r["id"]: r["score"] for r in
+           scoring.label_posts(posts, lexicon_table(spark, many), score_col="score").collect()}
+    assert got == {i: brute_force_score(b, many.weights, many.negators) for i, b in enumerate(bodies)}
+
+
+def test_lexicon_above_the_limit_is_refused(spark, monkeypatch):
+    from chirpscope.operators import scoring
+
     monkeypatch.setattr(scoring, "MAX_LEXICON_TERMS", 2)
-    assert not scoring.fits_inline(table)
-    got = {r["id"]: (r["score"], r["sentiment"]) for r in scoring.label_posts(posts, table, score_col="score").collect()}
-    want = {i: brute_force_score(b, TEST_LEXICON.weights, TEST_LEXICON.negators) for i, b in enumerate(bodies)}
-    assert {i: s for i, (s, _) in got.items()} == want
-    labels = {r["id"]: r["l"] for r in posts.select("id", label_of_score(TEST_LEXICON.score("body")).alias("l")).collect()}
-    assert {i: l for i, (_, l) in got.items()} == labels
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        scoring.Lexicon.from_table(lexicon_table(spark, TEST_LEXICON))
+
+
+def test_payload_must_be_exactly_one_object_and_numbers_keep_their_text(spark):
+    from chirpscope.functions import payloads
+
+    # Made-up payloads: text after the object, two objects, and numbers in several notations.
+    long_id = "12345678901234567890123456789012345678901234567890"
+    cases = {
+        '{"id":"a"} xyz': None, '{"id":"a"}{"id":"b"}': None, '{"id":"a"},{"id":"b"}': None, '{"id":"a"},"x"': None,
+        '{"id":7.10}': "7.10", '{"id": 7.0 }': "7.0", '{"id":1e3}': "1e3", '{"id":%s}' % long_id: long_id,
+        '{"body":"\\"id\\": 5", "id": -6}': "-6", '{"id":"08"}': "08", '{"id":null}': None, ' {"id":true} ': "true"}
+    rows = (spark.createDataFrame([(v,) for v in cases], "value string").withColumn("parsed", payloads.parse("value"))
+            .withColumn("reason", payloads.reject_reason("value", "parsed"))
+            .select("value", "reason", *payloads.post_fields("value", "parsed")).collect())
+    assert {r["value"]: r["id"] for r in rows} == cases
+    assert [r["reason"] for r in rows[:4]] == [payloads.MALFORMED] * 4 and not any(r["reason"] for r in rows[4:])
+

@@ -130,17 +130,20 @@ def test_compacted_view_reads_like_the_full_history(spark, tmp_path):
     assert current() == [("a", 3), ("b", 5), ("c", 1)]
 
 
-def test_scoring_with_bounded_dedupe_state_equals_batch(spark, sf001, tmp_path):
+def test_scoring_without_deduplication_keeps_no_state_and_loses_nothing(spark, sf001, tmp_path):
+    from chirpscope.operators.ingest import analysed_posts
     from chirpscope.plans.ingest import load_lexicon
     from chirpscope.sources.tables import POST_STREAM, stream_table
     from chirpscope.streaming import scoring
 
     records = str(tmp_path / "records")
     query = scoring.start_scoring(stream_table(spark, sf001, POST_STREAM), load_lexicon(spark, sf001), records,
-                                  str(tmp_path / "checkpoint"), dedupe_horizon="3650 days")
+                                  str(tmp_path / "checkpoint"), deduplicate=False)
     query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
     stored = scoring.analysed(scoring.read_records(spark, records))
-    assert_equal_frames(stored, ingest.analysed_posts(spark, sf001))
+    envelopes = spark.read.parquet(f"{sf001}/{POST_STREAM}.parquet")
+    assert_equal_frames(stored, analysed_posts(envelopes, load_lexicon(spark, sf001), deduplicate=False))
 
 
 def test_service_started_side_by_side_reaches_the_batch_views(spark, sf001, tmp_path, batch_views):
