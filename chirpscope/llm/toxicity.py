@@ -44,9 +44,11 @@ def distinct_words(text: Column) -> Column:
 
 def stems(words: Column) -> Column:
     """Words with the beginnings that inflected forms share: ``idiot-`` stands for ``idiotic``, not for ``idiot``."""
-    beginnings = [F.transform(F.filter(words, lambda w, k=k: F.char_length(w) > k),
-                              lambda w, k=k: F.concat(F.left(w, F.lit(k)), F.lit("-"))) for k in _STEM_LENGTHS]
-    return F.array_distinct(F.concat(words, *beginnings))
+    def beginnings(length: int) -> Column:
+        longer = F.filter(words, lambda word: F.char_length(word) > length)
+        return F.transform(longer, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("-")))
+
+    return F.array_distinct(F.concat(words, *map(beginnings, _STEM_LENGTHS)))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_PER_CLASS,
