@@ -43,12 +43,15 @@ def distinct_words(text: Column) -> Column:
 
 
 def stems(words: Column) -> Column:
-    """Words with the beginnings that inflected forms share: ``idiot-`` stands for ``idiotic``, not for ``idiot``."""
-    def beginnings(length: int) -> Column:
-        longer = F.filter(words, lambda word: F.char_length(word) > length)
-        return F.transform(longer, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("-")))
+    """Words with the beginnings that inflected forms share: ``idiot-`` stands for ``idiotic``, not for ``idiot``.
 
-    return F.array_distinct(F.concat(words, *map(beginnings, _STEM_LENGTHS)))
+    ``words`` stands in the expression once, since Spark would find the words of a text anew for each use.
+    """
+    def forms(word: Column) -> Column:
+        shorter = F.filter(F.array(*map(F.lit, _STEM_LENGTHS)), lambda length: length < F.char_length(word))
+        return F.concat(F.array(word), F.transform(shorter, lambda length: F.concat(F.left(word, length), F.lit("-"))))
+
+    return F.array_distinct(F.flatten(F.transform(words, forms)))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_PER_CLASS,
