@@ -14,6 +14,7 @@ from chirpscope.operators.classifier import SentimentModel, plurality_labels
 from chirpscope.operators.distributions import sentiment_distribution
 from chirpscope.operators.lateness import late_records
 from chirpscope.plans import hashtags as hashtag_jobs
+from chirpscope.plans import ingest, models
 
 # Labelled rows made up for the test, around window and year boundaries.
 GOLDEN = [
@@ -179,6 +180,14 @@ def test_approx_top_hashtags_within_bounds(spark, sf001, job):
             assert tags[tag] >= tenth - allowance
 
 
+def test_classifier_agrees_with_lexicon_on_half_of_all_posts(spark, sf001):
+    posts = ingest.score_post_sentiment(spark, sf001).where("body is not null")
+    labels = models.train_model(spark, sf001).predict(posts).select("sentiment", "predicted").collect()
+    right = sum(row.sentiment == row.predicted for row in labels) / len(labels)
+    constant = max(Counter(row.sentiment for row in labels).values()) / len(labels)
+    assert right >= 0.5 > constant, right
+
+
 def test_classifier_beats_constant_on_plurality_labels(spark, sf001):
     rated = spark.read.parquet(f"{sf001}/rated_posts.parquet")
     posts = rated.select("post_id", "body").dropDuplicates(["post_id"])
