@@ -130,6 +130,20 @@ def test_compacted_view_reads_like_the_full_history(spark, tmp_path):
     assert current() == [("a", 3), ("b", 5), ("c", 1)]
 
 
+def test_view_reads_only_its_snapshot_and_newer_batches(spark, sf001, tmp_path):
+    from chirpscope.schemas import SCORED_POST_SCHEMA
+    from chirpscope.streaming.views import read_views, start_view
+
+    posts = spark.read.parquet(f"{sf001}/scored_posts.parquet")
+    posts.repartition(5).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema(SCORED_POST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    start_view(feed, "sentiment-by-user", str(tmp_path / "views"), str(tmp_path / "checkpoints"),
+               compact_every=2).awaitTermination()
+    view = read_views(spark, str(tmp_path / "views"), ["sentiment-by-user"])
+    assert {path.split("/")[-2] for path in view.inputFiles()} == {"snapshot_upto=3", "batch_id=4"}
+    assert view.count() == posts.where("nick is not null").select("nick").distinct().count()
+
+
 def test_scoring_without_deduplication_keeps_no_state_and_loses_nothing(spark, sf001, tmp_path):
     from chirpscope.operators.ingest import analysed_posts
     from chirpscope.plans.ingest import load_lexicon
