@@ -90,7 +90,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_
     rows = soft.select("stems", F.explode(F.array(
         F.struct(F.lit(1.0).alias("y"), F.col("posterior").alias("w")),
         F.struct(F.lit(0.0).alias("y"), (1 - F.col("posterior")).alias("w")))).alias("part")
-    ).select("stems", F.col("part.y").alias("y"), F.col("part.w").alias("w")).where("w > 0.001")
+    ).select("stems", F.col("part.y").alias("y"), F.col("part.w").alias("w")).where("w > 0.001").coalesce(4)
     return Pipeline(stages=[
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="features", binary=True),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=1e-4, maxIter=50)]).fit(rows)
@@ -114,8 +114,10 @@ def without_toxic(docs: DataFrame, model: PipelineModel, text: str = "text") ->
 
 def _known_stems(text: Column, model: PipelineModel) -> Column:
     """The stems of those words that begin like one the model knows."""
-    heads = sorted({stem[:3] for stem in model.stages[0].vocabulary})
-    return stems(F.filter(distinct_words(text), lambda w: F.left(w, F.lit(3)).isin(heads)))
+    vocabulary = model.stages[0].vocabulary
+    three = sorted({stem[:3] for stem in vocabulary if len(stem) == 4 and stem.endswith("-")})
+    four = sorted({stem.removesuffix("-")[:4] for stem in vocabulary})
+    return stems(F.filter(distinct_words(text), lambda w: F.left(w, F.lit(4)).isin(four) | F.left(w, F.lit(3)).isin(three)))
 
 
 def _words(words: tuple[str, ...]) -> Column:
