@@ -87,6 +87,18 @@ def decoded_records(envelopes: DataFrame) -> DataFrame:
     return accepted.drop("status")
 
 
+def checked_records(envelopes: DataFrame) -> DataFrame:
+    """All distinct records after one pass of parsing and one shuffle.
+
+    Rejected records have their payload text in ``value`` and their ``reason``, accepted ones
+    their decoded post fields; ``status`` tells them apart.
+    """
+    rejected = F.col("status") == payloads.REJECTED
+    return distinct_records(classify(envelopes).select(
+        *RECORD_KEY, "key", "record_time", "status", "reason", F.when(rejected, F.col("value")).alias("value"),
+        *payloads.post_fields("value", "parsed")))
+
+
 class RejectedPayload(ValueError):
     """Raised in ``on_error="fail"`` mode when an envelope's payload is rejected."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpscope.functions.payloads import ACCEPTED
 from chirpscope.functions.text import strip_non_ascii
 from chirpscope.functions.timestamps import event_time, wall_time
 from chirpscope.operators import ingest
@@ -92,15 +93,17 @@ def analysed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_views_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all nine views from the whole raw history, replacing the stored views.
 
-    Writes the quarantine and the analysed posts, then the views into a new folder that
-    replaces the previous version as a whole; returns the stored views.
+    Writes the checked records once, from them the quarantine and the analysed posts, then
+    the views into a new folder that replaces the previous version as a whole; returns the
+    stored views.
     """
     lexicon = _lexicon_table(spark, data_dir)
-    envelopes = _envelopes(spark, data_dir)
     root = fresh_dir(spark, "backfill")
-    ingest.quarantined_records(envelopes).write.mode("overwrite").parquet(f"{root}/quarantine")
-    analysed = ingest.analysed_posts(envelopes, lexicon)
-    analysed.write.mode("overwrite").parquet(f"{root}/analysed_posts")
+    ingest.checked_records(_envelopes(spark, data_dir)).write.parquet(f"{root}/checked_records")
+    checked = spark.read.parquet(f"{root}/checked_records")
+    ingest.quarantine(checked).write.parquet(f"{root}/quarantine")
+    accepted = checked.where(F.col("status") == ACCEPTED)
+    ingest.analyse(accepted, lexicon).select(*ingest.ANALYSED_COLUMNS).write.parquet(f"{root}/analysed_posts")
     stored = spark.read.parquet(f"{root}/analysed_posts")
     all_views(stored).select(*VIEW_COLUMNS).write.mode("overwrite").parquet(f"{root}/views")
     return spark.read.parquet(f"{root}/views")
