@@ -387,8 +387,9 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def linked_groups(sets: list[np.ndarray], asks: list[bool], listed: list[bool]) -> list[int]:
     """Group sorted sets of hashes over links of similarity 0.8; the group's root for each set.
 
-    Sets that ask are searched among the listed ones. Once a group is known, its members are
-    not compared again: what remains are the pairs with a member outside the largest group.
+    Sets that ask are searched among the listed ones. If all sets do both, the members of the
+    largest group wait. Another group may become the largest, so those outside it are searched
+    after all. In the end all sets never searched are in one group, and every other link was seen.
     """
     root = list(range(len(sets)))
 
@@ -405,15 +406,21 @@ def linked_groups(sets: list[np.ndarray], asks: list[bool], listed: list[bool])
     tokens, owners = tokens[order], owners[order]
     members = [1] * len(sets)
     largest = 0
-    for i, query in enumerate(sets):
-        if not asks[i] or (all(listed) and i and find(i) == find(largest)):
-            continue
-        for j in t_occurrence(query, tokens, owners, sizes):
-            a, b = find(i), find(int(j))
-            if a != b:
-                root[max(a, b)] = min(a, b)
-                members[min(a, b)] += members[max(a, b)]
-                largest = max(largest, min(a, b), key=lambda k: members[find(k)])
+    mutual = all(asks) and all(listed)
+    waiting = [i for i in range(len(sets)) if asks[i]]
+    while waiting:
+        skipped = []
+        for i in waiting:
+            if mutual and find(i) == find(largest):
+                skipped.append(i)
+                continue
+            for j in t_occurrence(sets[i], tokens, owners, sizes):
+                a, b = find(i), find(int(j))
+                if a != b:
+                    root[max(a, b)] = min(a, b)
+                    members[min(a, b)] += members[max(a, b)]
+                    largest = max(find(largest), min(a, b), key=lambda k: members[k])
+        waiting = [i for i in skipped if find(i) != find(largest)]
     return [find(i) for i in range(len(sets))]
 
 

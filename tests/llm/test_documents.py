@@ -93,6 +93,18 @@ def test_t_occurrence_finds_what_counting_finds():
         assert list(ngram_join.t_occurrence(query, tokens[order], owners[order], sizes)) == want
 
 
+def test_linked_groups_of_chains_in_any_order_are_those_of_brute_force():
+    rng = random.Random(8)
+    # Neighbours in a chain share 90 of 110 hashes and link; sets further apart do not.
+    chains = [np.arange(1000 * chain + 10 * i, 1000 * chain + 10 * i + 100, dtype=np.uint64)
+              for chain, length in enumerate((2, 3, 5, 9)) for i in range(length)]
+    for _ in range(100):
+        sets = rng.sample(chains, len(chains))
+        chain_of = [int(s[0]) // 1000 for s in sets]
+        every = [True] * len(sets)
+        assert ngram_join.linked_groups(sets, every, every) == [chain_of.index(c) for c in chain_of]
+
+
 def test_equal_texts_keep_the_last_document(docs, texts):
     digests = [hashlib.sha256(lowered(t).encode()).hexdigest() for t in [*texts, texts[1]]]
     ids, groups = [*range(len(texts)), 1], defaultdict(list)
