@@ -7,6 +7,9 @@ candidates are reported only when complementary parts stand close to them in the
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,24 +93,27 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts with all complementary roles within ``scope`` characters.
 
-    Texts are divided into stretches as long as the scope, so only parts of the same or the
-    next stretch are compared. A part that a strong finding overlaps says nothing new.
+    Each text is passed once in order of place. A weak part asks at its end how far the strong
+    findings begun before reach, and ``scope`` characters later how far the parts of each role
+    do. So parts of any length are compared without pairing them. A part that a strong finding
+    overlaps says nothing new.
     """
+    def event(point: Column, asks: int) -> Column:
+        return F.struct(point.cast("long").alias("point"), F.lit(asks).alias("asks"))
+
+    begins, weak = event(F.col("start"), 0), F.col("kind") >= len(STRONG)
+    events = parts.select("*", F.explode(F.when(weak, F.array(
+        begins, event(F.col("end") - 1, 1), event(F.col("end") + scope, 2))).otherwise(F.array(begins))).alias("event"))
+    so_far = Window.partitionBy("row").orderBy("event").rowsBetween(Window.unboundedPreceding, 0)
+
+    def reach(which: Column) -> Column:
+        return F.coalesce(F.max(F.when((F.col("event.asks") == 0) & which, F.col("end"))).over(so_far), F.lit(-scope - 1))
+
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("name")]
-    stretch = F.floor(F.col("start") / scope)
-    near = (parts.select(F.col("row"), role.alias("near_role"), F.col("start").alias("near_start"),
-                         F.col("end").alias("near_end"), (F.col("kind") < len(STRONG)).alias("strong"),
-                         F.explode(F.sequence(stretch - 1, F.floor((F.col("end") - 1) / scope) + 1)).alias("stretch")))
-    weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("stretch", stretch)
-    same = (weak["row"] == near["row"]) & (weak["stretch"] == near["stretch"])
-    overlap = (near["near_start"] < weak["end"]) & (weak["start"] < near["near_end"])
-    weak = weak.join(near, same & near["strong"] & overlap, "left_anti")
-    kept = None
+    reached = {r: reach(role == r) + scope >= F.col("start") for r in sorted({r for *_, needed in WEAK for r in needed})}
+    near = F.lit(False)
     for kind, _, needed in WEAK:
-        found = weak.where(F.col("name") == kind)
-        for other in needed:
-            close = ((near["near_start"] <= found["end"] + scope) & (found["start"] <= near["near_end"] + scope))
-            found = found.join(near, (found["row"] == near["row"]) & (found["stretch"] == near["stretch"])
-                               & (near["near_role"] == other) & close, "left_semi")
-        kept = found if kept is None else kept.unionByName(found)
-    return kept.drop("stretch")
+        near = near | ((F.col("name") == kind) & reduce(and_, [reached[r] for r in needed]))
+    answers = events.withColumn("holds", F.when(F.col("event.asks") == 1, reach(~weak) <= F.col("start")).otherwise(near))
+    return (answers.where("event.asks > 0").groupBy(*parts.columns).agg(F.every("holds").alias("holds"))
+            .where("holds").drop("holds"))

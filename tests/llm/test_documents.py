@@ -156,6 +156,32 @@ def test_secret_spans_and_linked_weak_parts(spark):
     assert found[3].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_weak_parts_are_linked_by_distance_wherever_they_stand(spark):
+    # Made-up credentials; the distance from the first part's end to the second's start is at the limit or just over it.
+    def text(offset, first, gap, last):
+        return "." * offset + first + " " * gap + last
+
+    long_url = "https://example.com/" + "x/" * 500
+    pairs = [("client_id=web-app", "pwd=s3cret!!"), ("pwd=s3cret!!", "client_id=web-app"), (long_url, "client_id=web-app pwd=s3cret!!")]
+    cases = [(offset, *pair, gap) for offset in range(401) for pair in pairs for gap in (380, 400, 401)]
+    docs = spark.createDataFrame([(i, text(offset, first, gap, last)) for i, (offset, first, last, gap) in enumerate(cases)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",") if s] for r in secrets.find_secrets(docs).collect()}
+    for i, (_, first, _, gap) in enumerate(cases):
+        if first == long_url:  # the secret stands 18 characters behind the identifier
+            want = ["identifier", "short_secret"] if gap > 382 else ["endpoint", "identifier", "short_secret"]
+        else:
+            want = [] if gap > 400 else ["identifier", "short_secret"]
+        assert sorted(found[i]) == want, cases[i]
+
+
+def test_a_weak_part_that_a_strong_finding_overlaps_anywhere_is_not_reported(spark):
+    # Made-up credentials; the strong finding stands at the end of a long address.
+    text = "https://example.com/" + "x/" * 600 + "0123456789abcdef client_id=web-app"
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.spans == "hex:1220:1236,identifier:1237:1254"
+
+
 def test_packed_pieces_give_every_token_back(docs, texts):
     from tokenizers import Tokenizer
 
