@@ -40,6 +40,16 @@ def numbered(docs: DataFrame) -> DataFrame:
         return numbered(written(docs, "documents"))
 
 
+def in_written_order(table: DataFrame) -> DataFrame:
+    """The rows of a table read from files, in the order in which Spark wrote them.
+
+    A plain scan deals files to tasks by size. Part files are numbered in the order of the
+    rows written, so their number and the place in the file restore it.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return table.orderBy(part, "_metadata.file_name", "_metadata.row_index")
+
+
 def ascii_lower(text) -> F.Column:
     """Lower-case A-Z only; every other character stays."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

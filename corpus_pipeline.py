@@ -14,7 +14,7 @@ from chirpscope.llm.mixing import mixed_documents
 from chirpscope.llm.ngram_join import without_near_duplicates
 from chirpscope.llm.packing import pack_documents
 from chirpscope.llm.queries import training_labels
-from chirpscope.llm.tables import written
+from chirpscope.llm.tables import in_written_order, written
 from chirpscope.llm.toxicity import learn_toxicity, without_toxic
 
 
@@ -39,8 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents' token ids into sequences of 2,048 tokens."""
-    return pack_documents(docs, keep_ids=True)
+    """Cut and pack the documents' token ids into sequences of 2,048 tokens, in training order.
+
+    Each task packs one stretch of training, and the stretches' sequences are numbered in turn.
+    """
+    return pack_documents(in_written_order(docs), keep_ids=True)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from chirpscope.llm import exact_dedup, languages, mixing, ngram_join, packing, secrets, toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -182,6 +183,24 @@ def test_a_weak_part_that_a_strong_finding_overlaps_anywhere_is_not_reported(spa
     assert found.spans == "hex:1220:1236,identifier:1237:1254"
 
 
+def test_packing_follows_the_training_order_over_many_files(spark, tmp_path):
+    # Later files are larger, and a scan would begin with them.
+    rows = [(i, " ".join(random.Random(i).choices(WORDS, k=50 * (1 + i // 100)))) for i in range(800)]
+    table = str(tmp_path / "mixed")
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(table)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few rows make several tasks
+    try:
+        packed = corpus_pipeline.pack(spark, spark.read.parquet(table), "").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = defaultdict(list)
+    for r in packed:
+        tasks[r.sequence_id >> 40].append(r.doc_id)
+    stretches = [(min(ids), max(ids)) for _, ids in sorted(tasks.items())]
+    assert len(stretches) > 1 and {r.doc_id for r in packed} == set(range(800))
+    assert all(before[1] < after[0] for before, after in itertools.pairwise(stretches))
+
+
 def test_packed_pieces_give_every_token_back(docs, texts):
     from tokenizers import Tokenizer
 
