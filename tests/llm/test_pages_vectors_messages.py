@@ -55,3 +55,27 @@ def test_replies_follow_their_quotes(spark):
     found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert [tuple(r) for r in found] == [
         (1, 1, None, rows[0][1]), (1, 2, 1, "Yes"), (1, 3, 2, "Good."), (4, 4, None, ""), (5, 5, None, "Hello all."), (6, 6, None, "Hm")]
+
+
+def test_a_reply_follows_the_latest_writer_that_fits_all_it_quotes(spark):
+    # Made-up mails; many messages hold the same short texts.
+    rows = [(1, "Lunch?"), (2, "> Lunch?\nYes"), (3, "Tea?"), (4, "> Tea?\nYes"), (5, "> Yes\n>> Lunch?\nGood."), (6, "> Yes\nFine."),
+            (7, "Yes\n\nThanks"), (8, "Thanks"), (9, "> Yes\n>\n> Thanks\nWelcome."), (10, "Yes"), (11, "> Yes\nSo be it."),
+            (12, "Ann wrote:\n> Ben wrote:\n>> Lunch?\n> Yes\nWhere?")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == {
+        1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: None, 9: 7, 10: None, 11: 10, 12: 2}
+
+
+def test_writers_of_a_common_text_are_found_over_many_tasks(spark):
+    # Made-up mails: hundreds write or quote one text, with long runs of either.
+    rows = [(i, "Yes" if i % 100 in (3, 4, 50) and not 300 < i < 600 else f"> Yes\nAnswer {i}") for i in range(1000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few rows make several tasks
+    try:
+        found = {r.message_id: r.reply_to for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    latest = None
+    for i, text in rows:
+        assert found[i] == (None if text == "Yes" else latest)
+        latest = i if text == "Yes" else latest
