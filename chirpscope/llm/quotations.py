@@ -76,8 +76,6 @@ def _keys(passages: list[tuple[int, str]]) -> list[dict]:
         levels.setdefault(level, []).append((_passage_hash(passage), len(passage)))
     keys = []
     for level, here in levels.items():
-        if level > 1:
-            continue
         keys += [(level, key, size, True) for key, size in here]
         keys += [(level, _joined(a, b), m + n, False) for (a, m), (b, n) in pairwise(here)]
         thread = total = 0
@@ -104,8 +102,9 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
     and time: ``conversation_id`` (its smallest message_id), ``message_id``, ``reply_to`` (null
     if no earlier message has a quoted passage) and ``text`` without quotes. Of several messages
     that wrote a quoted text, the latest before the reply counts; if different messages wrote
-    parts of it, the one with most of the quoted characters decides, then the latest. A null
-    text counts as empty. Other columns are ignored.
+    parts of it, the one with most of the quoted characters decides, then the latest. If no
+    message wrote the outermost quotes, the next level decides. A null text counts as empty.
+    Other columns are ignored.
     """
     parsed = written(messages.select(F.col(message_id).cast("long").alias("message_id"), F.col(text).alias("text"))
                      .mapInArrow(_parse, "message_id long, text string, "

@@ -67,6 +67,13 @@ def test_a_reply_follows_the_latest_writer_that_fits_all_it_quotes(spark):
         1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: None, 9: 7, 10: None, 11: 10, 12: 2}
 
 
+def test_a_reply_to_a_missing_message_follows_its_deeper_quotes(spark):
+    # Made-up mails; the one that asked for the time is missing.
+    rows = [(1, "Lunch on Monday?"), (3, "> At what time?\n>> Lunch on Monday?\nAt noon."), (4, "> At noon.\n>> At what time?\n>>> Lunch on Monday?\nFine.")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert [(r.conversation_id, r.message_id, r.reply_to) for r in found] == [(1, 1, None), (1, 3, 1), (1, 4, 3)]
+
+
 def test_writers_of_a_common_text_are_found_over_many_tasks(spark):
     # Made-up mails: hundreds write or quote one text, with long runs of either.
     rows = [(i, "Yes" if i % 100 in (3, 4, 50) and not 300 < i < 600 else f"> Yes\nAnswer {i}") for i in range(1000)]
