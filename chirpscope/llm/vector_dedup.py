@@ -24,8 +24,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
 
     The vectors of a label are dealt into shards of about ``shard_size``. Each shard builds a
     graph, and every vector of the label searches it. A shard widens its search beam until an
-    audit against brute force finds at least ``recall`` of all links. Every link found is
-    checked by its cosine in double precision.
+    audit against brute force finds at least ``recall`` of all links, for its own vectors and
+    for those of other shards. Every link found is checked by its cosine in double precision.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest vec_id reachable over links, itself included) and ``kept``
@@ -112,6 +112,8 @@ def _searcher(threshold: float, recall: float):
                     yield own_links
                 if index:
                     graph, beam, own, groups = index
+                    beam = graph.audited_beam(threshold, recall, part_units, beam)
+                    index = graph, beam, own, groups
                     yield result(part_ids, own, *graph.within(part_units, threshold, beam), groups)
         if ids:
             yield build()[1]

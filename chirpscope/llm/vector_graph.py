@@ -126,11 +126,20 @@ class VectorGraph:
             pairs.append((query + at, members[other]))
         return tuple(np.concatenate(side) for side in zip(*pairs))
 
-    def audited_beam(self, threshold: float, recall: float, sample: int = 256) -> int:
-        """Widen the beam until a search for sampled vectors finds enough of what brute force finds."""
-        picked = np.random.default_rng(11).permutation(len(self.vectors))[:sample]
-        true = int((self.vectors[picked] @ self.vectors.T >= threshold).sum())
-        beam = 16
-        while beam < len(self.vectors) and len(self.within(self.vectors[picked], threshold, beam)[0]) < recall * true:
+    def audited_beam(self, threshold: float, recall: float, queries: np.ndarray | None = None, beam: int = 16,
+                     sample: int = 256) -> int:
+        """Widen the beam until a search for sampled vectors finds enough of what brute force finds.
+
+        ``queries`` are vectors from elsewhere. Without them the graph's own are sampled, and
+        the match of a vector with itself, which is always found, does not count.
+        """
+        asked = self.vectors if queries is None else queries
+        picked = np.random.default_rng(11).permutation(len(asked))[:sample]
+
+        def links(query: np.ndarray, near: np.ndarray) -> int:
+            return len(near) if queries is not None else int((near != picked[query]).sum())
+
+        true = links(*np.nonzero(asked[picked] @ self.vectors.T >= threshold))
+        while beam < len(self.vectors) and links(*self.within(asked[picked], threshold, beam)) < recall * true:
             beam *= 2
         return beam

@@ -9,6 +9,7 @@ from chirpscope.llm.components import connected_components
 from chirpscope.llm.html_text import extract_main_text
 from chirpscope.llm.quotations import link_quotations
 from chirpscope.llm.vector_dedup import near_duplicate_vectors
+from chirpscope.llm.vector_graph import VectorGraph
 
 
 def test_article_text_without_what_surrounds_it(spark):
@@ -43,6 +44,25 @@ def test_vector_links_are_those_of_brute_force(spark, shard_size):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("foreign", [False, True])
+def test_audit_widens_the_beam_when_a_few_rare_links_are_missed(foreign, monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(256, 32))
+    vectors[:13] = vectors[13:26] + 0.01 * rng.normal(size=(13, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = VectorGraph(vectors)
+
+    def within(queries, threshold, beam):
+        """A search that misses two links unless the beam is at least 64."""
+        query, near = np.nonzero(queries @ vectors.T >= threshold)
+        missed = np.flatnonzero((queries[query] != vectors[near]).any(axis=1))[:2 if beam < 64 else 0]
+        return np.delete(query, missed), np.delete(near, missed)
+
+    monkeypatch.setattr(graph, "within", within)
+    queries = vectors[:13] + 0.001 if foreign else None
+    assert graph.audited_beam(0.93, 0.99, queries) == 64
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (101, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
