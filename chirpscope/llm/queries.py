@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chirpscope.llm.exact_dedup import exact_duplicates
 from chirpscope.llm.html_text import extract_main_text
 from chirpscope.llm.languages import identify_languages, learn_dictionaries
+from chirpscope.llm.manifest import dataset_manifest, fold, row_digest, siblings_digest
 from chirpscope.llm.mixing import mix_sources
 from chirpscope.llm.ngram_join import near_duplicates
 from chirpscope.llm.packing import pack_documents
@@ -74,3 +75,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 2,048 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest, and whether a changed copy still passes.
+
+    As a trial of the manifest, documents whose id has an even CRC-32 lose the line breaks of
+    their text; their digest and their original siblings must then lead to another root.
+    """
+    docs = _table(spark, folder, "documents")
+    text = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    copy = row_digest([*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], text])
+    proofs = dataset_manifest(docs, keep={"copy": copy}).withColumn("folded_root", fold(F.col("copy"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
