@@ -72,9 +72,9 @@ class BatchTokenizer:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
-            self._sizes[rank] = len(token)
+            self.sizes[rank] = len(token)
 
     def _encode(self, text: np.ndarray) -> np.ndarray:
         return self._encoding.encode_to_numpy(text.tobytes().decode("utf-8"), disallowed_special=())
@@ -100,8 +100,8 @@ class BatchTokenizer:
         first[group[::-1]] = np.arange(len(group) - 1, -1, -1)
         joined = words >= np.uint64(1 << 63)
         sizes = (ends - starts)[first[joined]]
-        together = self._encode(data[_ranges(starts[first[joined]], sizes)])
-        stops = np.searchsorted(np.cumsum(self._sizes[together]), np.cumsum(sizes)) + 1
+        together = self._encode(data[ranges(starts[first[joined]], sizes)])
+        stops = np.searchsorted(np.cumsum(self.sizes[together]), np.cumsum(sizes)) + 1
         single = [self._encode(data[starts[k]:ends[k]]) for k in first[~joined]]
         ids = np.concatenate([together, *single])
         lengths, places = np.empty_like(first), np.empty_like(first)
@@ -110,12 +110,12 @@ class BatchTokenizer:
         places[joined] = stops - lengths[joined]
         places[~joined] = len(together) + np.cumsum(lengths[~joined]) - lengths[~joined]
         spans = lengths[group]
-        ids = ids[_ranges(places[group], spans)]
+        ids = ids[ranges(places[group], spans)]
         of_text = np.concatenate([[0], np.cumsum(spans)])[first_parts]
         return [ids[a:b] for a, b in zip(of_text[:-1], of_text[1:])]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of all ranges that begin at ``starts``, one range after another."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 

@@ -14,6 +14,7 @@ from chirpscope.llm.ngram_join import near_duplicates
 from chirpscope.llm.packing import pack_documents
 from chirpscope.llm.sampling import held_out
 from chirpscope.llm.secrets import find_secrets
+from chirpscope.llm.token_pairs import align_tokenizers
 from chirpscope.llm.toxicity import learn_toxicity, score_toxicity
 from chirpscope.llm.vector_dedup import near_duplicate_vectors
 
@@ -89,3 +90,9 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     proofs = dataset_manifest(docs, keep={"copy": copy}).withColumn("folded_root", fold(F.col("copy"), F.col("path")))
     return proofs.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common its links between their ids are."""
+    scores, _ = align_tokenizers(_table(spark, folder, "documents"))
+    return scores
