@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpscope.llm.exact_dedup import exact_duplicates
 from chirpscope.llm.html_text import extract_main_text
+from chirpscope.llm.language_model import score_texts
 from chirpscope.llm.languages import identify_languages, learn_dictionaries
 from chirpscope.llm.manifest import dataset_manifest, fold, row_digest, siblings_digest
 from chirpscope.llm.mixing import mix_sources
@@ -96,3 +97,10 @@ def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut each document, and how common its links between their ids are."""
     scores, _ = align_tokenizers(_table(spark, folder, "documents"))
     return scores
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a language model learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    unseen = held_out(F.col("doc_id"), folds=10)
+    return score_texts(docs, ~unseen).withColumn("held_out", held_out(F.col("doc_id"), folds=10))

@@ -15,8 +15,8 @@ _MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # The lowest k bytes of a 64-bit value, for k from 0 to 8.
@@ -85,7 +85,7 @@ def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingle hashes of each row in text order, joined, and the rows' offsets into them."""
     data, offsets = text_bytes(column)
     starts, ends, first = word_spans(data, offsets)
-    words = span_hashes(_LOWER[data], starts, ends)
+    words = span_hashes(LOWER[data], starts, ends)
     counts = np.diff(first)
     hashes = np.empty(len(words), dtype=np.uint64)
     runs = max(0, len(words) - _SHINGLE_WORDS + 1)
