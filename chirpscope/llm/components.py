@@ -11,22 +11,32 @@ from chirpscope.llm.tables import written
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of ``links`` (columns ``a`` and ``b``) with the smallest node it reaches.
 
-    Every pass hooks each node to its smallest neighbour and contracts the links, so the
-    number of passes grows with the logarithm of the longest chain. Links, nodes and labels
-    stay distributed; only the number of links left is read by the driver. Loops and
-    repeated links are ignored. Returns ``node`` and ``component``; nodes without a link to
-    another node are left out.
+    Every pass puts the nodes in a new random order, hooks each node to the first of its
+    neighbours and itself, and contracts the links. Whatever the nodes are called, a part of
+    them that does not depend on their number is gone after each pass, so passes grow with the
+    logarithm of the longest chain. Links, nodes and labels stay distributed; the driver only
+    asks whether links are left. Loops and repeated links are ignored. Returns ``node`` and
+    ``component``; nodes without a link to another node are left out.
     """
     links = written(_normal(links), "links")
-    labels = None
+    labels, number = None, 0
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooks = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                        .select("node", F.least("node", "least").alias("parent")), "hooks")
+        first = F.least(F.min(_drawn("b", number)), _drawn("a", number))["node"]
+        hooks = written(both.groupBy("a").agg(first.alias("parent")).withColumnRenamed("a", "node"), "hooks")
         labels = written(_relabelled(labels, hooks, "component"), "labels") if labels else (
             hooks.withColumnRenamed("parent", "component"))
         links = written(_normal(_relabelled(_relabelled(links, hooks, "a"), hooks, "b")), "links")
-    return labels if labels else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        number += 1
+    if not labels:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    least = labels.groupBy("component").agg(F.min("node").alias("parent")).withColumnRenamed("component", "node")
+    return _relabelled(labels, least, "component")
+
+
+def _drawn(node: str, number: int) -> F.Column:
+    """A node after its lot in pass ``number``."""
+    return F.struct(F.xxhash64(node, F.lit(number)).alias("lot"), F.col(node).alias("node"))
 
 
 def _normal(links: DataFrame) -> DataFrame:

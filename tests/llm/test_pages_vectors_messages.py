@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from chirpscope.llm import components
 from chirpscope.llm.components import connected_components
 from chirpscope.llm.html_text import extract_main_text
 from chirpscope.llm.quotations import link_quotations
+from chirpscope.llm.tables import written
 from chirpscope.llm.vector_dedup import near_duplicate_vectors
 from chirpscope.llm.vector_graph import VectorGraph
 
@@ -69,6 +71,16 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 130)}
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_long_chains_take_few_passes(spark, step, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "written", lambda df, name: tables.append(name) or written(df, name))
+    nodes = list(range(1000))[::step]
+    found = connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(1000), 0)
+    assert tables.count("hooks") <= 20
+
+
 def test_replies_follow_their_quotes(spark):
     rows = [(1, "Hello all.\n\nWhat about lunch?"), (2, "Ann wrote:\n> What about  lunch?\n\nYes"),
             (3, "Ben wrote:\n> Yes\n>> What about lunch?\n\nGood."), (4, None), (5, "Hello all."), (6, "> never written\nHm")]
