@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,9 @@ _SEQUENCES_PER_TASK = 1 << 40
 # The split pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The special token that this vocabulary finds in texts.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[33:127] = True
 _WIDE = np.zeros(256, dtype=bool)
@@ -38,13 +41,14 @@ _WIDE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = 2048, end_id: int = 1,
-                   keep_ids: bool = False, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   keep_ids: bool = False, doc_id: str = "doc_id", text: str = "text",
+                   special_tokens: Mapping[str, int] = SPECIAL_TOKENS) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``capacity`` tokens.
 
     ``ranks_file`` lists the tokens of a byte-level BPE vocabulary with their ranks; every
     worker reads it. By default it is ``byte_bpe_50k.tiktoken`` in the folder that the
-    environment variable TOKENIZER_DIR names. Special tokens written out in a text are ordinary text, and ``end_id`` closes each
-    document. A null text counts as empty, so its document is just ``end_id``. Repeated rows
+    environment variable TOKENIZER_DIR names. ``special_tokens`` are those that keep their own id
+    where a text holds them written out, and ``end_id`` closes each document. A null text counts as empty, so its document is just ``end_id``. Repeated rows
     are packed as often as they occur. Other columns are ignored.
 
     Returns one row per piece: ``doc_id``, ``start`` (its first token's place in the
@@ -55,7 +59,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + (", ids array<int>" if keep_ids else ""))
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(_packer(ranks_file, capacity, end_id, keep_ids), schema))
+            .mapInArrow(_packer(ranks_file, capacity, end_id, keep_ids, dict(special_tokens)), schema))
 
 
 class BatchTokenizer:
@@ -64,20 +68,23 @@ class BatchTokenizer:
     The split pattern always cuts before a single space between two characters that are not
     white space, so the parts between such spaces have ids of their own. Parts that begin a
     text, or end it in anything but a visible ASCII character, are encoded one by one.
+    ``special_tokens`` must not hold white space.
     """
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, ranks_file: str, special_tokens: Mapping[str, int] | None = None):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        for token, rank in ranks.items():
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                           special_tokens=dict(special_tokens or {}))
+        tokens = ranks | {token.encode(): k for token, k in (special_tokens or {}).items()}
+        self.sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
+        for token, rank in tokens.items():
             self.sizes[rank] = len(token)
 
     def _encode(self, text: np.ndarray) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text.tobytes().decode("utf-8"), disallowed_special=())
+        return self._encoding.encode_to_numpy(text.tobytes().decode("utf-8"), allowed_special="all")
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text; nulls are empty texts."""
@@ -136,9 +143,9 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _packer(ranks_file: str | None, capacity: int, end_id: int, keep_ids: bool):
+def _packer(ranks_file: str | None, capacity: int, end_id: int, keep_ids: bool, special_tokens: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        tokenizer = BatchTokenizer(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), special_tokens)
         packer = SequencePacker(capacity, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK, keep_ids)
         end = np.array([end_id], dtype=np.uint32)
         for batch in slices(batches, "text", _TOKENIZED_BYTES):

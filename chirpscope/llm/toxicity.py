@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpscope.llm.sampling import sample_per_class
@@ -60,8 +60,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); null labels are left out, and of
     several labels of a document the higher counts. About ``per_class`` documents of each
-    label are read. Without a labelled toxic and a labelled clean text only the insults and
-    patterns speak.
+    label are read. Without a labelled toxic and a labelled clean text only the insults speak.
     """
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("long").alias("labelled_id"))
              .agg(F.max(F.col(label).cast("int")).alias("label")))
@@ -91,6 +90,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_
         F.struct(F.lit(1.0).alias("y"), F.col("posterior").alias("w")),
         F.struct(F.lit(0.0).alias("y"), (1 - F.col("posterior")).alias("w")))).alias("part")
     ).select("stems", F.col("part.y").alias("y"), F.col("part.w").alias("w")).where("w > 0.001").coalesce(4)
+    if len(sampled) < 2:
+        rows = _insults_alone(docs.sparkSession)
     return Pipeline(stages=[
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="features", binary=True),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=1e-4, maxIter=50)]).fit(rows)
@@ -112,6 +113,12 @@ def without_toxic(docs: DataFrame, model: PipelineModel, text: str = "text") ->
     return model.transform(rows).where(vector_to_array("probability")[1] < 0.5).select("document.*")
 
 
+def _insults_alone(spark: SparkSession) -> DataFrame:
+    """Training rows that call a text toxic if it holds an insult."""
+    insults = [([word], 1.0, 1.0) for words in INSULTS for word in words]
+    return spark.createDataFrame([*insults, ([], 0.0, float(len(insults)))], "stems array<string>, y double, w double")
+
+
 def _known_stems(text: Column, model: PipelineModel) -> Column:
     """The stems of those words that begin like one the model knows."""
     vocabulary = model.stages[0].vocabulary

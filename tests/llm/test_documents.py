@@ -36,7 +36,7 @@ def texts():
         out.append(" ".join(words).upper())
     passage = " ".join(base[5][:80])
     out += [passage + " " + " ".join(rng.choice(WORDS) for _ in range(rng.randint(5, 60))) for _ in range(15)]
-    return out + [None, "", "  \n", "É a\x0bb", "é a\x0bb", "one", "ONE", " ".join(rng.choice(WORDS) for _ in range(30_000))]
+    return out + [None, "", "  \n", "a <|endoftext|> b<|endoftext|>", "<|endoftext|>\n", "É a\x0bb", "é a\x0bb", "one", "ONE", " ".join(rng.choice(WORDS) for _ in range(30_000))]
 
 
 @pytest.fixture(scope="module")
@@ -205,7 +205,6 @@ def test_packed_pieces_give_every_token_back(docs, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(docs, capacity=128, keep_ids=True).collect()
     pieces, sequences = defaultdict(dict), defaultdict(list)
     for r in rows:
@@ -262,6 +261,22 @@ def test_toxic_stems_are_learned_from_labels(spark):
     assert toxicity.without_toxic(docs, model).count() == docs.count() - 80
 
 
+def test_toxicity_without_labels_follows_known_insults(spark):
+    docs = spark.createDataFrame([(1, "What an idiot."), (2, "A fine day."), (3, None), (2, "A fine day.")], "doc_id long, text string")
+    for labels in ([], [(2, 0)], [(2, None)]):
+        model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        found = toxicity.score_toxicity(docs, model).collect()
+        assert sorted((r.doc_id, r.predicted) for r in found) == [(1, 1), (2, 0), (2, 0), (3, 0)]
+    assert toxicity.learn_toxicity(docs.where("false"), spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert not languages.learn_dictionaries(none)
