@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -24,6 +26,7 @@ from chirpscope.llm.tables import slices
 # malformed markup cannot make matching slow.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)", re.I | re.S)
@@ -34,6 +37,7 @@ _BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section "
     "summary table tbody td tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAIN = frozenset("article main".split())
 _AROUND = frozenset("nav header footer aside form button menu dialog head".split())
 _MAIN_NAMES = frozenset("article content entry main post story text body".split())
@@ -46,12 +50,28 @@ FEATURES = ("words", "link_density", "words_before", "link_density_before", "wor
             "nearest_role", "enclosing_boilerplate", "in_article", "is_heading")
 
 
+class _Around(NamedTuple):
+    """The innermost open element and what all open ones say together."""
+
+    tag: str = ""
+    nearest_role: int = 0  # 1 article, -1 boilerplate, 0 neither
+    boilerplate: int = 0
+    in_article: bool = False
+    in_heading: bool = False
+    marked: bool = False
+
+    def within(self, tag: str, role: int, marked: bool) -> _Around:
+        return _Around(tag, role or self.nearest_role, self.boilerplate + (role < 0), self.in_article or role > 0,
+                       self.in_heading or tag in _HEADINGS, self.marked or marked)
+
+
 def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
     """The text blocks of a page in order: text, features, and whether ``data-main`` marks it."""
     blocks: list[list] = []
     parts: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, role (1 article, -1 boilerplate, 0 neither), marked
+    stack = [_Around()]
+    open_tags: Counter[str] = Counter()
     in_link = 0
 
     def finish() -> None:
@@ -59,11 +79,9 @@ def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
         if text:
             words = len(text.split())
             linked = len(html.unescape(" ".join(links)).split())
-            roles = [role for _, role, _ in stack if role]
-            blocks.append([text, [
-                words, min(1.0, linked / words), 0, 0, 0, 0, roles[-1] if roles else 0, roles.count(-1),
-                float(1 in roles), float(any(re.fullmatch("h[1-6]", tag) for tag, _, _ in stack))],
-                any(marked for _, _, marked in stack)])
+            around = stack[-1]
+            blocks.append([text, [words, min(1.0, linked / words), 0, 0, 0, 0, around.nearest_role, around.boilerplate,
+                                  float(around.in_article), float(around.in_heading)], around.marked])
         parts.clear()
         links.clear()
 
@@ -85,13 +103,15 @@ def text_blocks(page: str) -> list[tuple[str, list[float], bool]]:
             continue
         finish()
         if match["close"]:
-            if any(name == tag for name, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while open_tags[tag] and (closed := stack.pop().tag):
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in _VOID:
-            if stack and stack[-1][0] == "p" or stack and tag == stack[-1][0] == "li":
-                stack.pop()  # a paragraph ends where the next block begins
-            stack.append((tag, *_role(tag, match["attributes"])))
+            if stack[-1].tag == "p" or tag == stack[-1].tag == "li":
+                open_tags[stack.pop().tag] -= 1  # a paragraph ends where the next block begins
+            stack.append(stack[-1].within(tag, *_role(tag, match["attributes"])))
+            open_tags[tag] += 1
             in_link = 0
     read(page[at:])
     finish()

@@ -22,14 +22,15 @@ from chirpscope.llm.components import connected_components
 from chirpscope.llm.tables import slices, written
 
 _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
-_INTRODUCTION = re.compile(r"[^\n]{0,200}:\s*\Z")
+# A line that says who wrote what follows, in some common languages.
+_INTRODUCTION = re.compile(r"\b(?:wrote|writes|said|schrieb|écrit|escribió|scrisse|ha scritto)\b[^:\n]*:\s*\Z", re.I)
 
 
 def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
     """A message's own text without quotes, and its passages with their quote level.
 
     A passage is a run of lines of one level without an empty line; level 0 is the message's
-    own. A line that only introduces a quote and ends in a colon goes with the quote.
+    own. A line that only says who wrote the quote after it goes with the quote.
     """
     own: list[str] = []
     passages: list[tuple[int, list[str]]] = []
@@ -38,7 +39,7 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
         match = _QUOTE.match(line)
         level = match[1].count(">") if match else 0
         body = line[match.end():] if match else line
-        if last is not None and level > last and _INTRODUCTION.match(passages[-1][1][-1]):
+        if last is not None and level > last and _INTRODUCTION.search(passages[-1][1][-1]):
             passages[-1][1].pop()
             if not last:
                 own.pop()

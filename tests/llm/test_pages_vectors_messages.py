@@ -7,7 +7,7 @@ import pytest
 
 from chirpscope.llm import components
 from chirpscope.llm.components import connected_components
-from chirpscope.llm.html_text import extract_main_text
+from chirpscope.llm.html_text import extract_main_text, text_blocks
 from chirpscope.llm.quotations import link_quotations
 from chirpscope.llm.tables import written
 from chirpscope.llm.vector_dedup import near_duplicate_vectors
@@ -26,6 +26,20 @@ def test_article_text_without_what_surrounds_it(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_deep_pages_and_closed_icons(spark):
+    from time import process_time
+
+    page = "<article><h1>A title</h1><svg class=icon/><p>Some words of the article that follow the icon.</p></article>"
+    deep = "<div>" * 40_000 + "<p>Deep down there are some plain words to read.</p>"
+    start = process_time()
+    blocks = text_blocks(deep + "</div>" * 40_000)
+    assert process_time() - start < 5 and [text for text, *_ in blocks] == ["Deep down there are some plain words to read."]
+    rows = [(1, page, "t"), (1, page, "t")]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string").selectExpr("*", "'u' url")).collect()
+    assert [r.text for r in found] == ["A title\n\nSome words of the article that follow the icon."] * 2
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 @pytest.mark.parametrize("shard_size", [10_000, 60])
 def test_vector_links_are_those_of_brute_force(spark, shard_size):
     rng = np.random.default_rng(0)
@@ -99,6 +113,16 @@ def test_a_reply_follows_the_latest_writer_that_fits_all_it_quotes(spark):
         1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: None, 9: 7, 10: None, 11: 10, 12: 2}
 
 
+def test_own_lines_before_a_quote_stay(spark):
+    # Made-up mails.
+    rows = [(1, "Lunch?"), (2, "I have two objections:\n> Lunch?\nIt is late."), (3, "On Monday, " + "x" * 300 + " wrote:\n> Lunch?\nNo."),
+            (3, "Hm"), (None, "> Lunch?")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert sorted((r.message_id or 0, r.reply_to, r.text) for r in found if r.text != "Hm") == [
+        (0, None, ""), (1, None, "Lunch?"), (2, 1, "I have two objections:\nIt is late."), (3, 1, "No.")]
+    assert link_quotations(spark.createDataFrame([], "message_id long, text string, reply_to int, key int")).count() == 0
+
+
 def test_a_reply_to_a_missing_message_follows_its_deeper_quotes(spark):
     # Made-up mails; the one that asked for the time is missing.
     rows = [(1, "Lunch on Monday?"), (3, "> At what time?\n>> Lunch on Monday?\nAt noon."), (4, "> At noon.\n>> At what time?\n>>> Lunch on Monday?\nFine.")]
