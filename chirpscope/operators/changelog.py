@@ -14,14 +14,15 @@ grouping keys, so Catalyst pushes them below the aggregate into the Parquet scan
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpscope.functions.distribution import parse_distribution
-from chirpscope.functions.labels import report_line, window_label
-from chirpscope.schemas import CLASS_COLUMNS, GLOBAL_KEYS, GRAINS, HASHTAG_STORES, SENTIMENT_STORES, STORES
+from chirpscope.functions.labels import window_label
+from chirpscope.operators.report import SECTIONS, current, in_report, report_entries
+from chirpscope.schemas import CLASS_COLUMNS, GLOBAL_KEYS, GRAINS, HASHTAG_STORES, SENTIMENT_STORES
+from chirpscope.sources.table_set import TableSet
 
 GROUP = ["store", "key", "window_start"]
 LOG_COLUMNS = ["store", "key", "window_start", "window_end", "value",
@@ -29,17 +30,6 @@ LOG_COLUMNS = ["store", "key", "window_start", "window_end", "value",
 _INTEGER = r"^\s*-?\d+\s*\z"
 
 
-def _as_of(as_of) -> Column:
-    """The read instant as a column; text and naive datetimes are taken as UTC."""
-    if isinstance(as_of, Column):
-        return as_of
-    if not isinstance(as_of, datetime):
-        as_of = datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=timezone.utc)
-    return F.lit(as_of)
-
-
 def newest_updates(log: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:
     """Compacted log: the newest update per (store, key, window_start), tombstones kept."""
     if stores is not None:
@@ -49,6 +39,11 @@ def newest_updates(log: DataFrame, stores: Iterable[str] | None = None) -> DataF
     return newest.select(*[F.col(f"u.{c}").alias(c) for c in LOG_COLUMNS])
 
 
+def compact_stored_log(tables: TableSet) -> None:
+    """Replace the stored table ``log`` by its newest updates; readers see the old log or the new one."""
+    tables.change({"log": newest_updates(tables.read("log"))})
+
+
 def decode_values(entries: DataFrame) -> DataFrame:
     """Turn stored values into counts: five classes for sentiment stores, count for hashtags."""
     is_sentiment = F.col("store").isin(*SENTIMENT_STORES)
@@ -68,22 +63,12 @@ def restore(log: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:
     return decode_values(live)
 
 
-def range_scan(state: DataFrame, store: str, days: int, as_of) -> DataFrame:
-    """Entries of one windowed store whose window starts in ``[as_of - days, as_of]``."""
-    t = _as_of(as_of)
-    lo = t - F.make_dt_interval(F.lit(days))
-    return state.where((F.col("store") == store) & F.col("window_start").between(lo, t))
-
-
 def current_window(log: DataFrame, store: str, days: int, as_of) -> DataFrame:
     """Restore one store and keep the windows starting in the last ``days`` before ``as_of``.
 
     The store and window filters sit on grouping keys and reach the Parquet scan.
     """
-    t = _as_of(as_of)
-    lo = t - F.make_dt_interval(F.lit(days))
-    scoped = log.where((F.col("store") == store) & F.col("window_start").between(lo, t))
-    return restore(scoped)
+    return restore(log.where(current([(store, days)], as_of)))
 
 
 def current_sentiment(log: DataFrame, grain: str, by_user: bool, as_of) -> DataFrame:
@@ -141,67 +126,6 @@ def reconcile(state: DataFrame) -> DataFrame:
     return long.where(F.col("global_count") != F.col("users_count"))
 
 
-REPORT_SECTIONS = [
-    ("user", "sentiment-by-user", None),
-    ("year", "sentiment-by-year", 365),
-    ("month", "sentiment-by-month", 30),
-    ("day", "sentiment-by-day", 1),
-    ("year_user", "sentiment-by-year-user", 365),
-    ("month_user", "sentiment-by-month-user", 30),
-    ("day_user", "sentiment-by-day-user", 1),
-]
-
-
-def report_section(log: DataFrame, section: str, as_of) -> DataFrame:
-    """Report lines of one section: all authors, or the current window of one store."""
-    for name, store, days in REPORT_SECTIONS:
-        if name == section:
-            break
-    else:
-        raise ValueError(f"unknown report section {section!r}")
-    if days is None:
-        entries = restore(log, [store])
-        key_text = F.col("key")
-    else:
-        entries = current_window(log, store, days, as_of)
-        key_text = window_label("key", "window_start", "window_end")
-    heading = section if section in ("year", "month", "day") else "user"
-    return entries.select(F.lit(section).alias("section"), report_line(heading, key_text).alias("line"))
-
-
-def scoped_to_reads(log: DataFrame, reads: Iterable[tuple[str, int | None]], as_of) -> DataFrame:
-    """The log rows several reads need, as one filter: whole stores (days None) or current windows.
-
-    The disjunction is on grouping keys only, so it reaches the Parquet scan and one
-    newest-update aggregation serves every read.
-    """
-    t = _as_of(as_of)
-    keep = None
-    for store, days in reads:
-        cond = F.col("store") == store
-        if days is not None:
-            cond = cond & F.col("window_start").between(t - F.make_dt_interval(F.lit(days)), t)
-        keep = cond if keep is None else keep | cond
-    return log.where(keep)
-
-
-def report(log: DataFrame, as_of, sections: Iterable[str] | None = None) -> DataFrame:
-    """All report sections as one DataFrame (section, line), from one scan and one aggregation."""
-    names = list(sections) if sections is not None else [s for s, _, _ in REPORT_SECTIONS]
-    chosen = [(name, store, days) for name, store, days in REPORT_SECTIONS if name in names]
-    entries = restore(scoped_to_reads(log, [(store, days) for _, store, days in chosen], as_of))
-    section = F.lit(None).cast("string")
-    for name, store, _ in chosen:
-        section = F.when(F.col("store") == store, F.lit(name)).otherwise(section)
-    labelled = entries.withColumn("section", section)
-    heading = F.when(F.col("section").isin("year", "month", "day"), F.col("section")).otherwise(F.lit("user"))
-    key_text = F.when(F.col("section") == "user", F.col("key")).otherwise(
-        window_label("key", "window_start", "window_end"))
-    inner = ", ".join(f"{name}: %s" for name in CLASS_COLUMNS)
-    line = F.format_string("{%s: %s, sentiment: {" + inner + "}}", heading, key_text,
-                           *[F.col(c) for c in CLASS_COLUMNS])
-    return labelled.select("section", F.when(key_text.isNotNull(), line).alias("line"))
-
-
-def store_days(store: str) -> int | None:
-    return STORES[store][2]
+def report(log: DataFrame, as_of, sections: Iterable[str] = tuple(SECTIONS)) -> DataFrame:
+    """Report sections as one DataFrame (section, line), from one scan and one aggregation."""
+    return report_entries(restore(log.where(in_report(sections, as_of)))).select("section", "line")

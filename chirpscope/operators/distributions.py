@@ -94,10 +94,11 @@ def daily_author_counts(posts: DataFrame, time_col: str = "record_time", label:
     """Per author (null included) and 1-day window: the base all fixed-window views roll up from.
 
     30- and 365-day windows are whole epoch-aligned days, so every coarser view is a sum
-    over this much smaller table instead of another pass over the posts.
+    over this much smaller table instead of another pass over the posts. ``posts`` counts all
+    posts, with or without a label.
     """
     df = with_window(posts, 1, time_col)
-    return df.groupBy("nick", "window_start").agg(*five_class_counts(label))
+    return df.groupBy("nick", "window_start").agg(*five_class_counts(label), F.count(F.lit(1)).alias("posts"))
 
 
 def roll_up(daily: DataFrame, window_days: int | None, per_author: bool) -> DataFrame:
@@ -108,7 +109,8 @@ def roll_up(daily: DataFrame, window_days: int | None, per_author: bool) -> Data
         start, end = window_bounds("window_start", window_days)
         df = df.withColumns({"w_start": start, "w_end": end})
         keys += ["w_start", "w_end"]
-    out = df.groupBy(*keys).agg(*summed_counts()) if keys else df.agg(*summed_counts())
+    sums = summed_counts([*CLASS_COLUMNS, "posts"])
+    out = df.groupBy(*keys).agg(*sums) if keys else df.agg(*sums)
     return out.withColumnsRenamed({"w_start": "window_start", "w_end": "window_end"})
 
 

@@ -31,7 +31,9 @@ def _as_view(df: DataFrame, store: str, key) -> DataFrame:
             cols[c] = F.lit(None).cast("long")
     if "count" not in df.columns:
         cols["count"] = F.lit(None).cast("long")
-    return df.withColumns(cols).select(*VIEW_COLUMNS)
+    if "posts" not in df.columns:
+        cols["posts"] = F.col("count")
+    return df.withColumns(cols).select(*VIEW_COLUMNS, "posts")
 
 
 def sentiment_views(daily: DataFrame) -> DataFrame:
@@ -60,7 +62,10 @@ def hashtag_views(daily_tags: DataFrame) -> DataFrame:
 
 
 def all_views(analysed: DataFrame, cut_lineage: bool = True) -> DataFrame:
-    """All nine views of the analysed posts, as rows of (store, key, window, counts)."""
+    """All nine views of the analysed posts, as rows of (store, key, window, counts).
+
+    ``posts`` is the number of posts or tag occurrences behind an entry.
+    """
     daily = daily_author_counts(analysed.select("nick", "record_time", "sentiment"))
     daily_tags = window_counts(analysed.select("body", "record_time"), 1)
     if cut_lineage:

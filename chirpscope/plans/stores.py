@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from chirpscope.operators import changelog as log_ops
 from chirpscope.operators.ranking import by_count_then_name, top_k_per_group
+from chirpscope.operators.report import current
 from chirpscope.schemas import CLASS_COLUMNS, VIEW_COLUMNS
 from chirpscope.session import fresh_dir
+from chirpscope.sources.table_set import TableSet
 from chirpscope.sources.tables import VIEW_CHANGELOG, read_table
 
 # Instant the read jobs treat as "now" unless told otherwise.
@@ -74,7 +76,7 @@ def popular_hashtags_from_store(spark: SparkSession, data_dir: str, as_of=DEFAUL
                                 threshold: int = 5, k: int = 10) -> DataFrame:
     """Top tags of the current day and 30-day window, from the stored hashtag views."""
     reads = [("hashtags-by-day", 1), ("hashtags-by-month", 30)]
-    state = log_ops.restore(log_ops.scoped_to_reads(_log(spark, data_dir), reads, as_of))
+    state = log_ops.restore(_log(spark, data_dir).where(current(reads, as_of)))
     period = F.when(F.col("store") == "hashtags-by-day", F.lit("day")).otherwise(F.lit("month"))
     entries = (state.withColumn("period", period).where(F.col("count") > threshold)
                .withColumnRenamed("key", "hashtag"))
@@ -91,11 +93,14 @@ def restore_views_from_changelog(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compact_view_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log reduced to the newest update per group, tombstones kept, stored as the new log."""
-    compacted = log_ops.newest_updates(_log(spark, data_dir))
-    target = fresh_dir(spark, "compacted-changelog")
-    compacted.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """The stored log reduced to the newest update per group, tombstones kept.
+
+    The compacted log takes the place of the stored one in one step.
+    """
+    tables = TableSet(spark, fresh_dir(spark, "changelog"))
+    tables.change({"log": _log(spark, data_dir)})
+    log_ops.compact_stored_log(tables)
+    return tables.read("log")
 
 
 def expire_old_windows(spark: SparkSession, data_dir: str) -> DataFrame:

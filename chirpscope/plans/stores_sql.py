@@ -102,19 +102,20 @@ SELECT grain, make_timestamp(epoch_us(window_start)) AS window_start, s.cls AS c
 FROM long WHERE s.g <> s.u"""
 
 
-def _line(heading: str, key_expr: str) -> str:
+def report_line(heading: str, key_expr: str) -> str:
     parts = " || ', ' || ".join(f"'{c}: ' || coalesce(CAST({c} AS VARCHAR), 'null')" for c in CLASSES.split(", "))
     return f"'{{{heading}: ' || {key_expr} || ', sentiment: {{' || {parts} || '}}}}'"
 
 
-_LABEL = "'[' || key || '@' || epoch_ms(window_start) || '/' || epoch_ms(window_end) || ']'"
+def window_label() -> str:
+    return "'[' || key || '@' || epoch_ms(window_start) || '/' || epoch_ms(window_end) || ']'"
 
 
 def _section(section: str, store: str, days: int | None) -> str:
     if days is None:
-        return f"SELECT '{section}' AS section, {_line('user', 'key')} AS line FROM ({STATE}) WHERE store = '{store}'"
+        return f"SELECT '{section}' AS section, {report_line('user', 'key')} AS line FROM ({STATE}) WHERE store = '{store}'"
     heading = section if section in ("year", "month", "day") else "user"
-    return (f"SELECT '{section}' AS section, {_line(heading, _LABEL)} AS line FROM ({STATE}) "
+    return (f"SELECT '{section}' AS section, {report_line(heading, window_label())} AS line FROM ({STATE}) "
             f"WHERE store = '{store}' AND window_start BETWEEN {AS_OF} - INTERVAL {days} DAY AND {AS_OF}")
 
 

@@ -9,6 +9,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from chirpscope.session import fresh_dir
 from chirpscope.sources.tables import POST_STREAM, SCORED_POSTS, stream_table
 from chirpscope.streaming import scoring, sketches
 from chirpscope.streaming.app import current_views, run_to_completion
-from chirpscope.streaming.views import await_all, read_topics, read_views, start_views
+from chirpscope.streaming.grace import late_rows, read_graced_views, start_graced_views
+from chirpscope.streaming.views import await_all, read_topics, read_views, start_views, topic_writer
 
 log = logging.getLogger(__name__)
 
@@ -66,18 +68,10 @@ def publish_scored_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("kafka_partition", "kafka_offset", "key", "value")
 
 
-def _maintain(spark: SparkSession, posts: DataFrame, stores, name: str, lateness: str | None = None,
-              time_col: str = "record_time", topics: bool = False) -> tuple[DataFrame, str, dict]:
+def _maintain(spark: SparkSession, posts: DataFrame, stores, name: str, **options) -> DataFrame:
     root = fresh_dir(spark, name)
-    options = {"lateness": lateness, "time_col": time_col}
-    if topics:
-        options["topics_root"] = f"{root}/topics"
-    queries = start_views(posts, stores, f"{root}/views", f"{root}/checkpoints", **options)
-    dropped = await_all(queries)
-    for query, rows in dropped.items():
-        if rows:
-            log.warning("view query %s dropped %d late rows", query, rows)
-    return read_views(spark, f"{root}/views", stores), root, dropped
+    await_all(start_views(posts, stores, f"{root}/views", f"{root}/checkpoints", **options))
+    return read_views(spark, f"{root}/views", stores)
 
 
 def run_streaming_app(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,34 +81,47 @@ def run_streaming_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_views(spark, root)
 
 
-def maintain_sentiment_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven sentiment views kept by streaming queries over the scored posts."""
-    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), SENTIMENT_STORES, "sentiment-views")
-    return views.select("store", "key", "window_start", "window_end", *CLASS_COLUMNS)
+def maintain_sentiment_views(spark: SparkSession, data_dir: str, grace_hours: dict[int, int] | None = None) -> DataFrame:
+    """The seven sentiment views kept by streaming queries over the scored posts.
+
+    ``grace_hours`` maps a window length in days to how long its windows stay open for late
+    posts; by default nothing is dropped as late. The number of dropped rows is logged.
+    """
+    root = fresh_dir(spark, "sentiment-views")
+    posts, columns = _scored_post_stream(spark, data_dir), ["store", "key", "window_start", "window_end", *CLASS_COLUMNS]
+    windowed = [store for store in SENTIMENT_STORES if STORES[store][2]]
+    all_time = start_views(posts, [store for store in SENTIMENT_STORES if store not in windowed], f"{root}/all-time", f"{root}/checkpoints")
+    await_all([*all_time, start_graced_views(posts, windowed, f"{root}/windows", f"{root}/checkpoints/windows", grace_hours)])
+    for days, dropped in late_rows(spark, f"{root}/windows").groupBy("window_days").agg(F.sum("dropped_rows")).collect():
+        log.info("%d rows were dropped as late from windows of %d days", dropped, days)
+    return (read_views(spark, f"{root}/all-time", ["sentiment-by-user"]).select(*columns)
+            .unionByName(read_graced_views(spark, f"{root}/windows").select(*columns)))
 
 
 def maintain_hashtag_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two hashtag views kept by streaming queries over the scored posts."""
-    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), HASHTAG_STORES, "hashtag-views")
+    views = _maintain(spark, _scored_post_stream(spark, data_dir), HASHTAG_STORES, "hashtag-views")
     return views.select("store", F.col("key").alias("hashtag"), "window_start", "window_end", "count")
 
 
 def publish_view_topics(spark: SparkSession, data_dir: str, prefix: str = "demo") -> DataFrame:
     """Maintain all nine views and publish each one's updates to its own prefixed topic folder."""
     stores = list(STORES)
-    _, root, _ = _maintain(spark, _scored_post_stream(spark, data_dir), stores, "view-topics", topics=True)
+    root = fresh_dir(spark, "view-topics")
+    await_all(start_views(_scored_post_stream(spark, data_dir), stores, f"{root}/views", f"{root}/checkpoints",
+                          publish=partial(topic_writer, f"{root}/topics", prefix)))
     return read_topics(spark, f"{root}/topics", stores, prefix)
 
 
 def stream_sentiment_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-author distribution from the scored post stream."""
-    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), ["sentiment-by-user"], "by-user")
+    views = _maintain(spark, _scored_post_stream(spark, data_dir), ["sentiment-by-user"], "by-user")
     return views.select(F.col("key").alias("nick"), *CLASS_COLUMNS)
 
 
 def stream_hashtag_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-tag, per-day occurrence counts from the scored post stream."""
-    views, _, _ = _maintain(spark, _scored_post_stream(spark, data_dir), ["hashtags-by-day"], "tags-by-day")
+    views = _maintain(spark, _scored_post_stream(spark, data_dir), ["hashtags-by-day"], "tags-by-day")
     return views.select(F.col("key").alias("hashtag"), "window_start", "window_end", "count")
 
 
@@ -126,7 +133,7 @@ def stream_sentiment_by_calendar_month(spark: SparkSession, data_dir: str, laten
     the stored days when read.
     """
     posts = with_event_time(_scored_post_stream(spark, data_dir))
-    views, _, _ = _maintain(spark, posts, ["sentiment-by-day"], "calendar-month", lateness=lateness,
+    views = _maintain(spark, posts, ["sentiment-by-day"], "calendar-month", lateness=lateness,
                             time_col="event_time")
     days = views.withColumn("month_start", utc_month_start("window_start"))
     return days.groupBy("month_start").agg(*summed_counts())

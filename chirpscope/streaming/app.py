@@ -14,15 +14,15 @@ finishes scoring before the views start so they see every record.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chirpscope.operators.scoring import Lexicon
 from chirpscope.schemas import STORES
 from chirpscope.streaming import scoring, sketches
-from chirpscope.streaming.views import await_all, compact_views, read_views, start_views
+from chirpscope.streaming.views import await_all, compact_views, read_views, start_views, topic_writer
 
 
 @dataclass
@@ -51,7 +51,7 @@ class App:
             q.stop()
 
 
-def start_app(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root: str,
+def start_app(spark: SparkSession, envelopes: DataFrame, scorer: scoring.Scorer, root: str,
               trigger: dict | None = None, lateness: str | None = None,
               deduplicate: bool = True, with_top_tags: bool = True,
               topic_prefix: str | None = None) -> App:
@@ -64,7 +64,7 @@ def start_app(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root:
     its own topic folder ``<root>/topics/<prefix>-<store>``.
     """
     trigger = trigger or {"processingTime": "1 minute"}
-    score = scoring.start_scoring(envelopes, lexicon, f"{root}/records", f"{root}/checkpoints/scoring",
+    score = scoring.start_scoring(envelopes, scorer, f"{root}/records", f"{root}/checkpoints/scoring",
                                   trigger=trigger, deduplicate=deduplicate)
     app = App(root=root, scoring=score)
     _start_downstream(spark, app, trigger, lateness, with_top_tags, topic_prefix)
@@ -74,19 +74,19 @@ def start_app(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root:
 def _start_downstream(spark: SparkSession, app: App, trigger: dict, lateness: str | None,
                       with_top_tags: bool, topic_prefix: str | None = None) -> None:
     posts = scoring.analysed(scoring.stream_records(spark, app.records))
-    topics = {"topics_root": f"{app.root}/topics", "topic_prefix": topic_prefix} if topic_prefix else {}
+    publish = partial(topic_writer, f"{app.root}/topics", topic_prefix) if topic_prefix else None
     app.views = start_views(posts, list(STORES), app.view_root, f"{app.root}/checkpoints/views",
-                            lateness=lateness, trigger=trigger, **topics)
+                            lateness=lateness, trigger=trigger, publish=publish)
     if with_top_tags:
         app.top_tags, app.top_tags_schema = sketches.start_sketches(
             posts, f"{app.root}/top-tags", f"{app.root}/checkpoints/top-tags", lateness=lateness, trigger=trigger)
 
 
-def run_to_completion(spark: SparkSession, envelopes: DataFrame, lexicon: Lexicon, root: str,
+def run_to_completion(spark: SparkSession, envelopes: DataFrame, scorer: scoring.Scorer, root: str,
                       lateness: str | None = None, with_top_tags: bool = False) -> App:
     """Process everything present now: scoring first, then the downstream queries."""
     trigger = {"availableNow": True}
-    score = scoring.start_scoring(envelopes, lexicon, f"{root}/records", f"{root}/checkpoints/scoring",
+    score = scoring.start_scoring(envelopes, scorer, f"{root}/records", f"{root}/checkpoints/scoring",
                                   trigger=trigger)
     score.awaitTermination()
     app = App(root=root, scoring=score)

@@ -20,9 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpscope.functions import payloads
 from chirpscope.functions.timestamps import event_time
 from chirpscope.operators import ingest
+from chirpscope.operators.classifier import SentimentModel
 from chirpscope.operators.scoring import Lexicon, lexicon_label
 from chirpscope.schemas import POST_FIELDS
 
+Scorer = Lexicon | SentimentModel
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
@@ -40,10 +43,10 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool = True) -> DataFrame:
+def checked_records(envelopes: DataFrame, scorer: Scorer, deduplicate: bool = True) -> DataFrame:
     """Envelopes -> one row per distinct record with status, reason and, if accepted, the post.
 
-    The payload text is kept only for rejected records (the quarantine needs it).
+    ``scorer`` labels the posts: the word list or a trained model. The payload text is kept only for rejected records (the quarantine needs it).
 
     With ``deduplicate`` every record key stays in state, so a copy is caught however late it
     comes. A source that gives each record once per query, such as Kafka, needs no
@@ -57,16 +60,19 @@ def checked_records(envelopes: DataFrame, lexicon: Lexicon, deduplicate: bool =
     out = classified.select(
         "kafka_partition", "kafka_offset", "key", "record_time", "status", "reason",
         F.when(F.col("status") == payloads.REJECTED, F.col("value")).alias("value"), *decoded)
-    out = out.withColumns({"event_time": F.when(accepted, event_time("timestamp")),
-                           "sentiment": F.when(accepted, lexicon_label(lexicon, "body"))})
+    out = out.withColumn("event_time", F.when(accepted, event_time("timestamp")))
+    if isinstance(scorer, Lexicon):
+        out = out.withColumn("sentiment", F.when(accepted, lexicon_label(scorer, "body")))
+    else:
+        out = scorer.predict(out, out="sentiment")  # null where the body is, as in records that are not accepted
     return out.select(*RECORD_SCHEMA.fieldNames())
 
 
-def start_scoring(envelopes: DataFrame, lexicon: Lexicon, records_path: str, checkpoint: str,
+def start_scoring(envelopes: DataFrame, scorer: Scorer, records_path: str, checkpoint: str,
                   trigger: dict | None = None, query_name: str | None = None,
                   deduplicate: bool = True) -> StreamingQuery:
     """Start the scoring query: append checked records to ``records_path`` (Parquet file sink)."""
-    checked = checked_records(envelopes, lexicon, deduplicate)
+    checked = checked_records(envelopes, scorer, deduplicate)
     writer = (checked.writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     if query_name:

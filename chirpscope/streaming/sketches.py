@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chirpscope.functions.text import hashtags
-from chirpscope.streaming.store import batch_writer, read_latest
+from chirpscope.streaming.store import BatchWriter, read_latest
 
 
 def window_sketches(posts: DataFrame, days: int = 1, max_items_tracked: int = 10_000,
@@ -32,7 +32,7 @@ def start_sketches(posts: DataFrame, root: str, checkpoint: str, days: int = 1,
                    trigger: dict | None = None) -> tuple[StreamingQuery, StructType]:
     """Start the sketch query; return it and the stored rows' schema (needed to read them)."""
     sketches = window_sketches(posts, days, max_items_tracked, lateness)
-    query = (sketches.writeStream.outputMode("update").foreachBatch(batch_writer(root))
+    query = (sketches.writeStream.outputMode("update").foreachBatch(BatchWriter(root, ["window_start"], sketches.schema))
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
     return query, sketches.schema
