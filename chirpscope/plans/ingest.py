@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpscope.functions.payloads import ACCEPTED
 from chirpscope.functions.text import strip_non_ascii
 from chirpscope.functions.timestamps import event_time, wall_time
 from chirpscope.operators import ingest
+from chirpscope.operators.corrections import load_posts
 from chirpscope.operators.lateness import late_records
 from chirpscope.operators.scoring import Lexicon, label_posts
-from chirpscope.operators.views import all_views
 from chirpscope.schemas import VIEW_COLUMNS
 from chirpscope.session import fresh_dir
+from chirpscope.sources.table_set import TableSet
 from chirpscope.sources.tables import POST_STREAM, RATED_POSTS, SCORED_POSTS, SENTIMENT_LEXICON, read_table
 
 
@@ -93,18 +93,9 @@ def analysed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_views_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all nine views from the whole raw history, replacing the stored views.
 
-    Writes the checked records once, from them the quarantine and the analysed posts, then
-    the views into a new folder that replaces the previous version as a whole; returns the
-    stored views.
+    Payloads are checked once. Analysed posts, quarantine and views are stored tables; readers
+    see the old views until all new ones are complete.
     """
-    lexicon = _lexicon_table(spark, data_dir)
-    root = fresh_dir(spark, "backfill")
-    ingest.checked_records(_envelopes(spark, data_dir)).write.parquet(f"{root}/checked_records")
-    checked = spark.read.parquet(f"{root}/checked_records")
-    ingest.quarantine(checked).write.parquet(f"{root}/quarantine")
-    accepted = checked.where(F.col("status") == ACCEPTED)
-    ingest.analyse(accepted, lexicon).select(*ingest.ANALYSED_COLUMNS).write.parquet(f"{root}/analysed_posts")
-    stored = spark.read.parquet(f"{root}/analysed_posts")
-    all_views(stored).select(*VIEW_COLUMNS).write.mode("overwrite").parquet(f"{root}/views")
-    return spark.read.parquet(f"{root}/views")
-
+    tables = TableSet(spark, fresh_dir(spark, "backfill"))
+    load_posts(tables, _envelopes(spark, data_dir), _lexicon_table(spark, data_dir))
+    return tables.read("views").select(*VIEW_COLUMNS)
