@@ -67,6 +67,14 @@ class SentimentModel:
                              regParam=penalty, elasticNetParam=1.0, standardization=False, fitIntercept=False),
         ]).fit(rows.unionByName(opposite)))
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        self.model.write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "SentimentModel":
+        return cls(PipelineModel.load(path))
+
     def predict(self, posts: DataFrame, body: str = "body", out: str = "predicted") -> DataFrame:
         """Add the label of each body; null for a null body."""
         scored = self.model.transform(_with_words(posts, body))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chirpscope.operators import promotion
 from chirpscope.operators.classifier import SentimentModel
+from chirpscope.plans.ingest import load_lexicon
+from chirpscope.session import fresh_dir
+from chirpscope.sources.table_set import TableSet
 from chirpscope.sources.tables import RATED_POSTS, SCORED_POSTS, read_table
 
 
@@ -25,3 +31,10 @@ def score_posts_with_trained_model(spark: SparkSession, data_dir: str) -> DataFr
     model = train_model(spark, data_dir)
     posts = read_table(spark, data_dir, SCORED_POSTS).select("id", "body")
     return model.predict(posts).select("id", "predicted")
+
+
+def promote_better_scorer(spark: SparkSession, data_dir: str,
+                          cutoff: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Compare a newly trained model with the word list on posts rated since ``cutoff``, and promote the better one."""
+    tables = TableSet(spark, fresh_dir(spark, "scorers"))
+    return promotion.promote_better_scorer(tables, read_table(spark, data_dir, RATED_POSTS), load_lexicon(spark, data_dir), cutoff)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from chirpscope.plans import (hashtags, hashtags_sql, ingest, ingest_sql, sentiment, sentiment_sql, stores, stores_sql,
-                              streams, streams_sql)
+from chirpscope.plans import (hashtags, hashtags_sql, ingest, ingest_sql, maintenance, maintenance_sql, sentiment,
+                              sentiment_sql, service, service_sql, stores, stores_sql, streams, streams_sql, trends,
+                              trends_sql)
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -76,6 +77,14 @@ CASES = {
     "stream_sentiment_by_calendar_month": (streams, streams_sql),
     "publish_scored_posts_json": (streams, streams_sql),
     "publish_view_topics": (streams, streams_sql),
+    "report_from_running_service": (service, service_sql),
+    "chain_apps_over_topics": (service, service_sql),
+    "repair_late_windows": (maintenance, maintenance_sql),
+    "forget_author": (maintenance, maintenance_sql),
+    "archive_posts_once": (maintenance, maintenance_sql),
+    "trending_hashtags": (trends, trends_sql),
+    "related_hashtags": (trends, trends_sql),
+    "negative_mood_alerts": (trends, trends_sql),
 }
 
 
