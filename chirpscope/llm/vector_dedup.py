@@ -31,8 +31,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     ``component_id`` (the smallest vec_id reachable over links, itself included) and ``kept``
     (whether that is the vector itself). Vectors link with nothing if their label is null, or if
     they are null, zero, of another length than most of their label, or hold null or
-    non-finite components. ``vec_id`` must be unique to count links per row; repeated rows with
-    one vec_id are the same vector. Other columns are ignored.
+    non-finite components. Repeated rows with one vec_id are the same vector and count once as a
+    link. Equal vectors are searched once. Other columns are ignored.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).cast("string").alias("label"),
                           F.col(embedding).cast("array<double>").alias("embedding"))
@@ -64,59 +64,98 @@ def _unit(column: pa.Array) -> np.ndarray:
     return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
 
 
+class _Shard:
+    """One shard's vectors, equal ones held once, and the groups that their links make."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, threshold: float, recall: float):
+        self.threshold, self.recall = threshold, recall
+        self.ids, first = np.unique(ids, return_index=True)
+        different, self.of_row, self.copies = np.unique(vectors[first], axis=0, return_inverse=True, return_counts=True)
+        self.of_row = self.of_row.ravel()
+        self.graph = VectorGraph(different)
+        self.beam = self.graph.audited_beam(threshold, recall)
+        self.groups = self.ids  # until the links are known
+
+    def own_links(self) -> pa.RecordBatch:
+        """Count each vector's links within the shard and join the groups they make."""
+        vectors, size = self.graph.vectors, len(self.graph.vectors)
+        query, near, full = self.graph.within(vectors, self.threshold, self.beam)
+        many = np.zeros(size, dtype=bool)
+        many[full] = True
+        counts, label, seen = np.zeros(size, dtype=np.int64), np.arange(size), []
+        for rows, within in self.graph.exactly(vectors[full], self.threshold):
+            counts[full[rows]] = within @ self.copies
+            row, other = np.nonzero(within)
+            seen.append((other[~many[other]], full[rows][row][~many[other]]))
+            pairs = np.unique(np.stack([label[full[rows]][row], label[other]]), axis=1)
+            label = _least_reachable(size, *np.concatenate([pairs, pairs[::-1]], axis=1))[label]
+        # Either side of a link may have missed it.
+        few, itself = ~many[near], np.flatnonzero(~many)
+        seen += [(query, near), (near[few], query[few]), (itself, itself)]
+        query, near = np.unique(np.stack([np.concatenate(side) for side in zip(*seen)]), axis=1)
+        np.add.at(counts, query, self.copies[near])
+        query, near = label[query], label[near]
+        label = _least_reachable(size, np.concatenate([query, near]), np.concatenate([near, query]))[label]
+        least = np.full(size, np.iinfo(np.int64).max)
+        np.minimum.at(least, label[self.of_row], self.ids)
+        self.groups = least[label]  # the smallest id that each different vector reaches in this shard
+        return _links(self.ids, counts[self.of_row] - 1, self.ids, self.groups[self.of_row])
+
+    def links_from(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        """Links of vectors of other shards, counted, with one for each group that they reach."""
+        self.beam = self.graph.audited_beam(self.threshold, self.recall, vectors, self.beam)
+        query, near, full = self.graph.within(vectors, self.threshold, self.beam)
+        counts = np.zeros(len(ids), dtype=np.int64)
+        np.add.at(counts, query, self.copies[near])
+        reached = [np.stack([ids[query], self.groups[near]])]
+        for rows, within in self.graph.exactly(vectors[full], self.threshold):
+            counts[full[rows]] = within @ self.copies
+            row, other = np.nonzero(within)
+            reached.append(np.unique(np.stack([ids[full[rows]][row], self.groups[other]]), axis=1))
+        return _links(ids, counts, *np.concatenate(reached, axis=1))
+
+
+def _links(ids: np.ndarray, counts: np.ndarray, linked: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+    """A row with each vector's number of links, and one for each different link that joins groups."""
+    pairs = np.unique(np.stack([linked, near]), axis=1)
+    linked, near = pairs[:, pairs[0] != pairs[1]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([ids, linked])), pa.array(np.concatenate([counts, np.zeros(len(linked), dtype=np.int64)])),
+         pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(near)])], ["vec_id", "n_links", "near"])
+
+
 def _searcher(threshold: float, recall: float):
     """One pass over sorted shards: first a shard's own vectors, then those of other shards."""
-    def result(ids: np.ndarray, others: np.ndarray, query: np.ndarray, near: np.ndarray, groups: np.ndarray):
-        counts = np.bincount(query[ids[query] != others[near]], minlength=len(ids))
-        pairs = np.unique(np.stack([ids[query], groups[near]], axis=1), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([ids, pairs[:, 0]])), pa.array(np.concatenate([counts, np.zeros(len(pairs), dtype=np.int64)])),
-             pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(pairs[:, 1])])], ["vec_id", "n_links", "near"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, units, index = None, [], [], None
-
-        def build():
-            own = np.concatenate(ids)
-            _, first = np.unique(own, return_index=True)
-            own, vectors = own[first], np.concatenate(units)[first]
-            graph = VectorGraph(vectors)
-            beam = graph.audited_beam(threshold, recall)
-            query, near = graph.within(vectors, threshold, beam)
-            query, near = np.concatenate([query, near]), np.concatenate([near, query])  # either side may have missed it
-            query, near = np.unique(np.stack([query, near]), axis=1)
-            groups = own[_least_reachable(len(own), query, near)]
-            return (graph, beam, own, groups), result(own, own, query, near, groups)
-
+        key, ids, units, shard, last = None, [], [], None, None
         for batch in batches:
-            label, width, shard, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "width", "shard", "asks"))
+            if not batch.num_rows:
+                continue
+            label, width, number, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "width", "shard", "asks"))
             new = np.ones(len(label), dtype=bool)
-            new[1:] = ((label[1:] != label[:-1]) | (width[1:] != width[:-1]) | (shard[1:] != shard[:-1]) | (asks[1:] != asks[:-1]))
+            new[1:] = ((label[1:] != label[:-1]) | (width[1:] != width[:-1]) | (number[1:] != number[:-1]) | (asks[1:] != asks[:-1]))
             cuts = [*np.flatnonzero(new), len(label)]
             for begin, end in zip(cuts[:-1], cuts[1:]):
-                now = label[begin], width[begin], shard[begin]
+                now = label[begin], width[begin], number[begin]
+                if ids and (now != key or asks[begin]):
+                    shard = _Shard(np.concatenate(ids), np.concatenate(units), threshold, recall)
+                    yield shard.own_links()
+                    ids, units = [], []
                 if now != key:
-                    if ids:
-                        yield build()[1]
-                    key, ids, units, index = now, [], [], None
+                    key, last = now, None
+                    shard = None
                 part = batch.slice(begin, end - begin)
                 part_ids, part_units = part.column("vec_id").to_numpy(), _unit(part.column("embedding"))
                 if not asks[begin]:
                     ids.append(part_ids)
                     units.append(part_units)
-                    continue
-                if ids:
-                    index, own_links = build()
-                    ids = []
-                    yield own_links
-                if index:
-                    graph, beam, own, groups = index
-                    beam = graph.audited_beam(threshold, recall, part_units, beam)
-                    index = graph, beam, own, groups
-                    yield result(part_ids, own, *graph.within(part_units, threshold, beam), groups)
+                elif shard:
+                    once = np.diff(part_ids, prepend=part_ids[0] - 1 if last is None else last) != 0  # rows are in order of vec_id
+                    last = part_ids[-1]
+                    if once.any():
+                        yield shard.links_from(part_ids[once], part_units[once])
         if ids:
-            yield build()[1]
+            yield _Shard(np.concatenate(ids), np.concatenate(units), threshold, recall).own_links()
 
     return run
 

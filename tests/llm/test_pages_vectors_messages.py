@@ -72,13 +72,30 @@ def test_audit_widens_the_beam_when_a_few_rare_links_are_missed(foreign, monkeyp
         """A search that misses two links unless the beam is at least 64."""
         query, near = np.nonzero(queries @ vectors.T >= threshold)
         missed = np.flatnonzero((queries[query] != vectors[near]).any(axis=1))[:2 if beam < 64 else 0]
-        return np.delete(query, missed), np.delete(near, missed)
+        return np.delete(query, missed), np.delete(near, missed), np.zeros(0, dtype=np.int64)
 
     monkeypatch.setattr(graph, "within", within)
     queries = vectors[:13] + 0.001 if foreign else None
     assert graph.audited_beam(0.93, 0.99, queries) == 64
 
 
+@pytest.mark.parametrize("shard_size", [10_000, 700])
+def test_many_equal_and_many_close_vectors(spark, shard_size):
+    rng = np.random.default_rng(4)
+    equal, centre, apart = rng.normal(size=16), rng.normal(size=16), rng.normal(size=(50, 16))
+    vectors = [equal] * 3000 + list(centre + 0.02 * rng.normal(size=(600, 16))) + list(apart)
+    rows = [(i, [float(x) for x in v], "a", "x", 1) for i, v in enumerate(vectors)]
+    rows += [rows[0], rows[3100], rows[3100], rows[3649]]  # repeated rows are the same vectors
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, near string, shard int")
+    found = near_duplicate_vectors(docs, shard_size=shard_size).collect()
+    assert len(found) == len(rows)
+    unit = apart / np.linalg.norm(apart, axis=1, keepdims=True)
+    assert (unit @ unit.T >= 0.93).sum() == 50
+    for r in found:
+        assert (r.n_links, r.component_id) == ((2999, 0) if r.vec_id < 3000 else (599, 3000) if r.vec_id < 3600 else (0, r.vec_id))
+    assert near_duplicate_vectors(docs.where("false")).count() == 0
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (101, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
