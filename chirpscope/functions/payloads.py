@@ -84,3 +84,41 @@ def _field_text(value: Column, parsed: Column, name: str) -> Column:
     # Quotes inside a JSON string are escaped, so this can only match the key itself.
     written = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return F.when(kind.rlike("BIGINT|DECIMAL|DOUBLE|FLOAT") & (written != ""), written).otherwise(text)
+
+
+# The parts of a JSON-like text: strings in either quotes, words, and single characters.
+_PARTS = r"""(?s)"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|[A-Za-z_]++|."""
+
+
+def _as_json(value: Column) -> Column:
+    """Rewrite strings in single quotes and the word ``None`` as JSON has them; strings stay otherwise as they are."""
+    def character(c: Column) -> Column:
+        return F.when(c == "\\'", F.lit("'")).when(c == '"', F.lit('\\"')).otherwise(c)
+
+    def part(text: Column) -> Column:
+        inside = F.regexp_extract_all(F.substring(text, F.lit(2), F.char_length(text) - 2), F.lit(r'(?s)\\.|[^\\"]++|"'), F.lit(0))
+        return (F.when(text.startswith("'") & (F.char_length(text) > 1),
+                       F.concat(F.lit('"'), F.array_join(F.transform(inside, character), ""), F.lit('"')))
+                .when(text == "None", F.lit("null")).otherwise(text))
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(_PARTS), F.lit(0)), part), "")
+
+
+def mended(value) -> Column:
+    """A rejected payload that holds a whole post, as the JSON text of an acceptable one; else null.
+
+    An array of exactly one object stands for that object. Strings can be in single quotes, and
+    ``None`` means null. Keys outside the four are dropped, and a body that is an object with a
+    key ``text`` stands for the value of that key. At least one of the four keys must be there.
+    """
+    value = _col(value)
+    parsed = F.coalesce(parse(value), parse(_as_json(value)))
+    items = parsed.try_cast("array<variant>")
+    post = F.when(F.size(items) == 1, F.get(items, F.lit(0))).when(items.isNull(), parsed)
+    fields = F.map_filter(post.try_cast("map<string,variant>"), lambda key, _: key.isin(*POST_FIELDS))
+
+    def unpacked(key: Column, field: Column) -> Column:
+        text = field.try_cast("map<string,variant>")
+        return F.when((key == "body") & F.coalesce(F.map_contains_key(text, "text"), F.lit(False)), F.try_element_at(text, F.lit("text"))).otherwise(field)
+
+    return F.when(F.size(fields) > 0, F.to_json(F.transform_values(fields, unpacked), {"ignoreNullFields": "false"}))

@@ -5,28 +5,33 @@ that belong together in one step:
 
 * ``posts``: analysed posts; ``quarantine``: rejected records with key, payload and reason;
 * ``views``: the entries of the nine views, with the number of posts behind each;
+* ``lexicon``: the word weights that the posts are labelled with;
 * ``late``: records that the views of a window length lack, since they came after its window closed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpscope.functions import payloads
+from chirpscope.functions.text import tokens
 from chirpscope.functions.timestamps import event_time
 from chirpscope.operators import ingest
 from chirpscope.operators.entries import ENTRY_COLUMNS, entry_counts, with_changes
 from chirpscope.operators.lateness import late_records
-from chirpscope.operators.scoring import Lexicon
+from chirpscope.operators.scoring import label_posts
 from chirpscope.operators.views import all_views, as_topic_records
+from chirpscope.schemas import CLASS_COLUMNS, SENTIMENT_STORES
 from chirpscope.sources.table_set import TableSet
 
 POST_COLUMNS = ["kafka_partition", "kafka_offset", "id", "nick", "body", "timestamp", "event_time", "record_time"]
 _NO_LATE = "kafka_partition int, kafka_offset bigint, window_days int"
 
 
-def load_posts(tables: TableSet, envelopes: DataFrame, lexicon: Lexicon | DataFrame, zero_grace: bool = False) -> None:
+def load_posts(tables: TableSet, envelopes: DataFrame, lexicon: DataFrame, zero_grace: bool = False) -> None:
     """Check and label all envelopes and build every view from them, replacing what was stored.
 
     With ``zero_grace`` each window closes when a newer record of the same topic partition
@@ -41,7 +46,7 @@ def load_posts(tables: TableSet, envelopes: DataFrame, lexicon: Lexicon | DataFr
     if zero_grace:
         late = tables.stage(late_records(envelopes).select(*ingest.RECORD_KEY, "window_days"), "late")
         views = with_changes(views, _late_counts(posts, late), sign=-1).where("posts > 0").select(*ENTRY_COLUMNS)
-    tables.change({"views": views, "late": late, "quarantine": _rejected(checked)})
+    tables.change({"views": views, "late": late, "quarantine": _rejected(checked), "lexicon": lexicon})
 
 
 def _rejected(checked: DataFrame) -> DataFrame:
@@ -116,3 +121,48 @@ def archive_posts(tables: TableSet, envelopes: DataFrame) -> DataFrame:
     tables.change({"archive": archive.select("post.*", "deliveries")},
                   add={"archived": dump.select(*ingest.RECORD_KEY), "rejected": _rejected(dump)})
     return tables.read("archive")
+
+
+def change_word_weight(tables: TableSet, term: str, weight: int) -> DataFrame:
+    """Give a word of the scorer's list another weight; returns the view entries whose counts change.
+
+    A word that the list lacks is added, as no negator. Only stored posts that hold the word are
+    labelled again. The list, the labels and the views change in one step: what is read at any
+    time fits together, and posts that arrive later are to be labelled with the stored
+    ``lexicon``. Making the same change again changes nothing.
+    """
+    words, posts = tables.read("lexicon"), tables.read("posts")
+    known = not words.where(F.col("term") == term).isEmpty()
+    changed = (words.withColumn("weight", F.when(F.col("term") == term, F.lit(weight)).otherwise(F.col("weight")).cast("int")) if known
+               else words.unionByName(words.sparkSession.createDataFrame([(term, weight, False)], "term string, weight int, is_negator boolean")))
+    holds = F.coalesce(F.array_contains(tokens("body"), term), F.lit(False))
+    old = F.col("sentiment")
+    labelled = tables.stage(label_posts(posts.where(holds), changed, label_col="label").where(~F.col("label").eqNullSafe(old)))
+    moved = with_changes(entry_counts(labelled.withColumn("sentiment", F.col("label")), SENTIMENT_STORES),
+                         entry_counts(labelled, SENTIMENT_STORES), sign=-1).select(*ENTRY_COLUMNS)
+    differs = reduce(Column.__or__, [F.col(c) != 0 for c in CLASS_COLUMNS])
+    moved = tables.stage(moved.where(differs))
+    new_labels = labelled.select(*ingest.RECORD_KEY, "label")
+    relabelled = posts.join(new_labels, ingest.RECORD_KEY, "left").withColumn("sentiment", F.coalesce("label", "sentiment")).drop("label")
+    entries = tables.stage(with_changes(tables.read("views"), moved))
+    tables.change({"lexicon": changed, "posts": relabelled.select(*posts.columns), "views": entries.select(*ENTRY_COLUMNS),
+                   "moved": entries.where("changed is not null")})
+    return tables.read("moved")
+
+
+def recover_quarantined(tables: TableSet) -> DataFrame:
+    """Accept rejected records whose payload still holds a whole post; returns them with the ``reason`` they had.
+
+    :func:`~chirpscope.functions.payloads.mended` says what is mended; the mended payload must
+    then pass the usual checks. Recovered posts are added to the posts and to every view, and
+    leave the quarantine, in one step, so a run that stops halfway can be repeated. A second run
+    recovers nothing.
+    """
+    quarantine, posts = tables.read("quarantine"), tables.read("posts")
+    mended = quarantine.withColumnRenamed("reason", "was").withColumn("value", payloads.mended("value")).where("value is not null")
+    accepted = ingest.decoded(ingest.classify(mended).withColumn("key", F.col("was")))
+    recovered = tables.stage(ingest.analyse(accepted, tables.read("lexicon")).select(*ingest.ANALYSED_COLUMNS, F.col("key").alias("reason")))
+    tables.change({"quarantine": quarantine.join(recovered.select(*ingest.RECORD_KEY), ingest.RECORD_KEY, "left_anti"),
+                   "views": with_changes(tables.read("views"), entry_counts(recovered)).select(*ENTRY_COLUMNS), "recovered": recovered},
+                  add={"posts": recovered.select(*posts.columns)})
+    return tables.read("recovered")

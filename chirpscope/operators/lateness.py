@@ -53,7 +53,10 @@ def prior_max_time(df: DataFrame) -> DataFrame:
 
 def late_records(envelopes: DataFrame, sizes: Sequence[int] = DEFAULT_SIZES,
                  block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
-    """One row per distinct record and window size for which the record arrives late."""
+    """One row per distinct record and window size for which the record arrives late.
+
+    ``late_by`` is the time in microseconds from the window's end to the newest record before.
+    """
     records = with_block(envelopes.select(*RECORD_KEY, "record_time"), block_offsets)
     with_prior = prior_max_time(records)
     per_size = with_prior.withColumn("window_days", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
@@ -63,5 +66,27 @@ def late_records(envelopes: DataFrame, sizes: Sequence[int] = DEFAULT_SIZES,
     out = per_size.withColumns({"window_start": F.timestamp_micros(start_us),
                                 "window_end": F.timestamp_micros(start_us + size_micros)})
     late = out.where(F.col("prior_max") >= F.col("window_end"))
-    return late.select(*RECORD_KEY, F.col("window_days").cast("int"), "window_start", "window_end", "record_time")
+    return late.select(*RECORD_KEY, F.col("window_days").cast("int"), "window_start", "window_end", "record_time",
+                       (F.unix_micros("prior_max") - F.unix_micros("window_end")).alias("late_by"))
+
 
+
+def grace_periods(envelopes: DataFrame, allowed: Sequence[int] = (0, 1, 10), sizes: Sequence[int] = DEFAULT_SIZES) -> DataFrame:
+    """How many hours windows must stay open so that at most ``allowed`` of 1,000 records are lost.
+
+    A record that is h hours behind its window's end is lost with any grace period up to h, so
+    one count of late records per full hour answers for all of them. Returns one row per
+    ``window_days`` and ``allowed``: ``records``, ``grace_hours`` and the records ``lost`` with it.
+    """
+    late = late_records(envelopes, sizes).groupBy("window_days", F.floor(F.col("late_by") / 3_600_000_000).alias("hours")).count()
+    records = envelopes.select(*RECORD_KEY).distinct().agg(F.count(F.lit(1)).alias("records")).where("records > 0")
+    longer = Window.partitionBy("window_days").orderBy(F.desc("grace_hours")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # With a grace period of one hour more than a record needs it is kept; -1 stands for no grace period.
+    lost = (late.select("window_days", F.col("hours").alias("grace_hours"), "count")
+            .unionByName(records.select(F.explode(F.array(*map(F.lit, sizes))).alias("window_days"), F.lit(-1).cast("long").alias("grace_hours"),
+                                        F.lit(0).cast("long").alias("count")))
+            .withColumn("lost", F.sum("count").over(longer) - F.col("count"))
+            .select("window_days", (F.col("grace_hours") + 1).alias("grace_hours"), "lost"))
+    choices = lost.withColumn("records", records.scalar()).withColumn("allowed", F.explode(F.array(*map(F.lit, allowed))))
+    return (choices.where(F.col("lost") * 1000 <= F.col("allowed") * F.col("records")).groupBy("window_days", "allowed", "records")
+            .agg(F.min(F.struct("grace_hours", "lost")).alias("best")).select("window_days", "allowed", "records", "best.*"))

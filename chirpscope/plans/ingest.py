@@ -9,7 +9,7 @@ from chirpscope.functions.text import strip_non_ascii
 from chirpscope.functions.timestamps import event_time, wall_time
 from chirpscope.operators import ingest
 from chirpscope.operators.corrections import load_posts
-from chirpscope.operators.lateness import late_records
+from chirpscope.operators.lateness import grace_periods, late_records
 from chirpscope.operators.scoring import Lexicon, label_posts
 from chirpscope.schemas import VIEW_COLUMNS
 from chirpscope.session import fresh_dir
@@ -82,7 +82,12 @@ def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_posts_zero_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records a zero-grace 1/30/365-day windowed count would drop, in partition arrival order."""
-    return late_records(_envelopes(spark, data_dir))
+    return late_records(_envelopes(spark, data_dir)).drop("late_by")
+
+
+def choose_grace_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that windows must stay open so that at most 0, 1 or 10 of 1,000 records come too late."""
+    return grace_periods(_envelopes(spark, data_dir))
 
 
 def analysed_posts(spark: SparkSession, data_dir: str) -> DataFrame:

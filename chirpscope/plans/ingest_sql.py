@@ -88,3 +88,19 @@ s AS (SELECT *, d AS window_days, d * 86400000000 AS size,
 SELECT kafka_partition, kafka_offset, window_days::INTEGER AS window_days, make_timestamp(ws) AS window_start,
        make_timestamp(ws + size) AS window_end, make_timestamp(epoch_us(record_time)) AS record_time
 FROM s WHERE epoch_us(prior) >= ws + size"""
+
+
+CHOOSE_GRACE_PERIOD = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_time FROM post_stream),
+p AS (SELECT *, max(record_time) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r),
+late AS (SELECT d::INTEGER AS window_days,
+                epoch_us(prior) - (epoch_us(record_time) // (d * 86400000000) + 1) * d * 86400000000 AS behind
+         FROM (SELECT p.*, unnest([1, 30, 365]) AS d FROM p)),
+needed AS (SELECT DISTINCT window_days, behind // 3600000000 + 1 AS g FROM late WHERE behind >= 0
+           UNION SELECT unnest([1, 30, 365]), 0 FROM r),
+lost AS (SELECT n.window_days, g, (SELECT count(*) FROM late WHERE late.window_days = n.window_days AND behind >= g * 3600000000) AS lost
+         FROM needed n),
+fits AS (SELECT *, unnest([0, 1, 10]) AS allowed, (SELECT count(*) FROM r) AS records FROM lost)
+SELECT window_days, allowed::INTEGER AS allowed, records::BIGINT AS records, g::BIGINT AS grace_hours, lost::BIGINT AS lost
+FROM fits WHERE lost * 1000 <= allowed * records QUALIFY row_number() OVER (PARTITION BY window_days, allowed ORDER BY g) = 1"""

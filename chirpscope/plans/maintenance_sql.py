@@ -34,3 +34,12 @@ SELECT kafka_partition, kafka_offset, id, nick, body, timestamp, make_timestamp(
        count(*) OVER (PARTITION BY id, alone)::BIGINT AS deliveries
 FROM (SELECT *, CASE WHEN id IS NULL THEN kafka_partition || '/' || kafka_offset END AS alone FROM ({DECODED}))
 QUALIFY row_number() OVER (PARTITION BY id, alone ORDER BY record_time, kafka_partition, kafka_offset) = 1"""
+
+_NEW_LIST = ANALYSED.replace("sentiment_lexicon", "changed_lexicon")
+CHANGE_WORD_WEIGHT = f"""
+WITH changed_lexicon AS (
+  SELECT term, CASE WHEN term = 'late' THEN 0 ELSE weight END AS weight, is_negator FROM sentiment_lexicon
+  UNION ALL SELECT 'late', 0, false WHERE NOT EXISTS (SELECT 1 FROM sentiment_lexicon WHERE term = 'late'))
+SELECT * FROM ({sentiment_views(f"SELECT * FROM ({_NEW_LIST})", with_count=False)})
+EXCEPT
+SELECT * FROM ({sentiment_views(f"SELECT * FROM ({ANALYSED})", with_count=False)})"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from chirpscope.functions import payloads
 from chirpscope.operators import corrections
-from chirpscope.plans.ingest import load_lexicon
 from chirpscope.schemas import VIEW_COLUMNS
 from chirpscope.sources.table_set import TableSet
 from tests.compare import spark_rows
@@ -23,7 +25,7 @@ def envelopes(spark, data_root):
 
 @pytest.fixture(scope="module")
 def lexicon(spark, data_root):
-    return load_lexicon(spark, f"{data_root}/odd")
+    return spark.read.parquet(f"{data_root}/odd/sentiment_lexicon.parquet")
 
 
 def loaded(spark, folder, envelopes, lexicon, **options):
@@ -95,6 +97,49 @@ def test_dumps_can_be_archived_in_any_order_and_again(spark, tmp_path, envelopes
     assert rejects.count() == rejects.select("kafka_partition", "kafka_offset").distinct().count() > 0
 
 
+def test_payloads_are_mended_without_guessing(spark):
+    # Made-up payloads.
+    cases = {
+        '{"id": "1", "nick": "ann", "lang": "en"}': {"id": "1", "nick": "ann"},
+        '[{"id": "1", "body": "x"}]': {"id": "1", "body": "x"},
+        r"""{'id': 7, 'nick': None, 'body': 'it\'s "None", \\ ok'}""": {"id": 7, "nick": None, "body": 'it\'s "None", \\ ok'},
+        '{"body": {"text": "hi", "html": "<b>"}, "id": "2"}': {"id": "2", "body": "hi"},
+        """[{'body': {'text': None}, 'x': 1}]""": {"body": None},
+        '{"body": {"html": "hi"}, "id": "2"}': {"id": "2", "body": {"html": "hi"}},  # stays rejected by its body
+        '[{"id": "1"}, {"id": "2"}]': None, "[]": None, '{"lang": "en"}': None, '{"id": "1", "body": "trunc': None, "": None, "7": None,
+        "{'id': '1'": None, "'": None,
+    }
+    df = spark.createDataFrame([(value,) for value in cases], "value string")
+    found = {r[0]: r[1] and json.loads(r[1]) for r in df.select("value", payloads.mended("value")).collect()}
+    assert found == cases
+
+
+def test_recovered_posts_count_as_if_accepted_at_once(spark, tmp_path, data_root, lexicon):
+    envelopes = spark.read.parquet(f"{data_root}/sf0.01/post_stream.parquet")
+    tables = loaded(spark, tmp_path / "late", envelopes, lexicon)
+    rejected = tables.read("quarantine").count()
+    recovered = corrections.recover_quarantined(tables)
+    assert 0 < recovered.count() == rejected - tables.read("quarantine").count()
+    assert {r[0] for r in recovered.select("reason").distinct().collect()} == {"malformed", "unknown_field", "bad_type"}
+    mended = envelopes.join(recovered.select("kafka_partition", "kafka_offset", F.lit(True).alias("mend")), ["kafka_partition", "kafka_offset"], "left")
+    once = loaded(spark, tmp_path / "once", mended.withColumn("value", F.when(F.col("mend"), payloads.mended("value")).otherwise(F.col("value"))), lexicon)
+    assert rows(tables.read("views")) == rows(once.read("views")) and rows(tables.read("posts")) == rows(once.read("posts"))
+    assert corrections.recover_quarantined(tables).count() == 0
+
+
+def test_word_weights_can_be_changed_back(spark, tmp_path, data_root, lexicon):
+    tables = loaded(spark, tmp_path / "set", spark.read.parquet(f"{data_root}/sf0.001/post_stream.parquet"), lexicon)
+    first = rows(tables.read("views"))
+    weight = tables.read("lexicon").where("term = 'great'").first()["weight"]
+    moved = corrections.change_word_weight(tables, "great", -3)
+    assert moved.count() > 0 and rows(tables.read("views")) != first
+    assert corrections.change_word_weight(tables, "great", -3).count() == 0
+    assert corrections.change_word_weight(tables, "evening", 1).count() > 0  # a new word
+    assert corrections.change_word_weight(tables, "evening", 0).count() > 0
+    corrections.change_word_weight(tables, "great", weight)
+    assert rows(tables.read("views")) == first
+
+
 def test_empty_topic(spark, tmp_path, envelopes, lexicon):
     tables = loaded(spark, tmp_path / "set", envelopes.where("false"), lexicon, zero_grace=True)
     assert corrections.repair_late_windows(tables).count() == corrections.forget_author(tables, "ann").count() == 0

@@ -67,6 +67,7 @@ CASES = {
     "lexicon_confusion_matrix": (ingest, ingest_sql),
     "parse_post_timestamps": (ingest, ingest_sql),
     "late_posts_zero_grace": (ingest, ingest_sql),
+    "choose_grace_period": (ingest, ingest_sql),
     "backfill_views_from_raw": (ingest, streams_sql),
     "score_post_stream": (streams, streams_sql),
     "run_streaming_app": (streams, streams_sql),
@@ -82,6 +83,7 @@ CASES = {
     "repair_late_windows": (maintenance, maintenance_sql),
     "forget_author": (maintenance, maintenance_sql),
     "archive_posts_once": (maintenance, maintenance_sql),
+    "change_word_weight": (maintenance, maintenance_sql),
     "trending_hashtags": (trends, trends_sql),
     "related_hashtags": (trends, trends_sql),
     "negative_mood_alerts": (trends, trends_sql),
