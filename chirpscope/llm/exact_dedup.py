@@ -2,8 +2,9 @@
 
 Each text is cut into chunks at places that its own content fixes. A chunk is identified by
 its SHA-256 digest, which is computed where the text was read, and a text by the ordered
-list of its chunks' identifiers: its recipe. Texts are equal when their recipes are, so only
-recipes are shuffled and compared, however long the texts are.
+list of its chunks' identifiers: its recipe. Repeated chunks are brought together by their
+identifier and verified: all of them must have the same SHA-512 digest too. Texts are equal when
+their recipes are, so only digests are shuffled and compared, however long the texts are.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0))
 
 
+def identifier(chunk: Column) -> Column:
+    return F.unhex(F.sha2(chunk, 256))
+
+
 def recipe(text: Column) -> Column:
     """The ordered identifiers of a text's chunks; an empty text has none."""
-    return F.transform(chunks(text), lambda chunk: F.unhex(F.sha2(chunk, 256)))
+    return F.transform(chunks(text), lambda chunk: identifier(chunk))
 
 
 def chunk_store(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -40,6 +45,12 @@ def chunk_store(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy(F.unhex(F.sha2("chunk", 256)).alias("chunk_id"), "chunk").agg(F.count("*").alias("uses")))
 
 
+def _all_verified(rows: DataFrame) -> bool:
+    """Whether chunks with one identifier have one content; if not, their longer digests must tell them apart."""
+    repeated = rows.select(F.inline("parts")).groupBy("id").agg(F.min("proof").alias("first"), F.max("proof").alias("last"))
+    return repeated.where("first <> last").isEmpty()
+
+
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      row: Column | None = None) -> DataFrame:
     """Find the documents whose texts are equal apart from the case of A-Z.
@@ -53,9 +64,11 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     normal = ascii_lower(F.coalesce(F.col(text), F.lit("")))
     rows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), normal.alias("normal"),
                         (F.monotonically_increasing_id() if row is None else row).alias("row"))
-            .select("doc_id", "row", recipe(F.col("normal")).alias("recipe"),
+            .select("doc_id", "row", F.transform(chunks(F.col("normal")), lambda chunk: F.struct(
+                identifier(chunk).alias("id"), F.unhex(F.sha2(chunk, 512)).alias("proof"))).alias("parts"),
                     F.sha2("normal", 256).alias("text_sha256")))
     rows = written(rows, "recipes")
+    rows = rows.withColumn("recipe", F.col("parts.id" if _all_verified(rows) else "parts.proof")).drop("parts")
     last = F.max(F.struct("doc_id", "row"))
     groups = (rows.groupBy("recipe").agg(last.alias("last"), F.count("*").alias("group_size")).where("group_size > 1"))
     joined = rows.join(written(groups, "equal-recipes"), "recipe", "left")

@@ -18,7 +18,7 @@ from chirpscope.llm.sampling import sample_per_class
 
 SAMPLED_TEXTS = 400
 SAMPLED_CHARACTERS = 8_000
-_DICTIONARY_BYTES = 256_000
+DICTIONARY_BYTES = 256_000
 _BLOCK = 4096
 _LEVEL = 6
 
@@ -31,21 +31,32 @@ def _plain(text: str) -> bytes:
 
 
 def learn_dictionaries(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                       texts: int = SAMPLED_TEXTS) -> dict[str, bytes]:
+                       texts: int = SAMPLED_TEXTS, characters: int = SAMPLED_CHARACTERS,
+                       dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Sample text of each language in ``docs``, the most frequent language first.
 
-    At most about ``texts`` documents per language are read, 8,000 characters of each. Rows
-    without a language or text are not used.
+    About ``texts`` documents per language are read, up to ``characters`` of each. A dictionary
+    has at most ``dictionary_bytes``, of which every sampled text has an equal share; what short
+    texts leave goes to longer ones. Rows without a language or text are not used.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     counts = dict(rows.where("lang is not null").groupBy("lang").count().collect())
     sample = (sample_per_class(rows, "lang", "doc_id", texts).where("text is not null")
-              .select("lang", "doc_id", F.left("text", F.lit(SAMPLED_CHARACTERS)).alias("text")).collect())
+              .select("lang", "doc_id", F.left("text", F.lit(characters)).alias("text")).collect())
     samples: dict[str, list[bytes]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r.doc_id is None, r.doc_id, r.text)):
         samples.setdefault(row.lang, []).append(_plain(row.text))
     order = sorted(samples, key=lambda name: (-counts[name], name))
-    return {name: b" ".join(samples[name])[:_DICTIONARY_BYTES] for name in order}
+    return {name: _shared(samples[name], dictionary_bytes) for name in order}
+
+
+def _shared(texts: list[bytes], size: int) -> bytes:
+    """Join the beginnings of all texts, each as long as an equal share of ``size`` allows."""
+    parts = {}
+    for left, k in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
+        parts[k] = texts[k][:max(0, size // (len(texts) - left) - 1)]  # one byte is for the space between
+        size -= len(parts[k]) + 1
+    return b" ".join(parts[k] for k in range(len(texts)))
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.02,

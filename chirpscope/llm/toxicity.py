@@ -32,8 +32,8 @@ INSULTS = (
 PATTERNS = (r"(?i)\byou(?:'re| are)? (?:an? |such an? )?(?:\w+ )?(?:idiot|moron|loser|clown|fool|scum)\b",
             r"(?:\b\p{Lu}{3,}\b[!?]+\s*){3,}")
 _LEARNED_VOTERS = 6
-_LEARNED_STEMS = 400
-_VOCABULARY = 2_000
+VOTING_STEMS = 400
+VOCABULARY = 2_000
 _STEM_LENGTHS = range(3, 9)
 
 
@@ -55,12 +55,14 @@ def stems(words: Column) -> Column:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_PER_CLASS,
-                   doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> PipelineModel:
+                   doc_id: str = "doc_id", text: str = "text", label: str = "toxic", vocabulary_size: int = VOCABULARY,
+                   voting_stems: int = VOTING_STEMS) -> PipelineModel:
     """Fit the voters, their model and the classifier on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); null labels are left out, and of
     several labels of a document the higher counts. About ``per_class`` documents of each
-    label are read. Without a labelled toxic and a labelled clean text only the insults speak.
+    label are read. The classifier knows the ``vocabulary_size`` most telling word stems, and the
+    ``voting_stems`` most telling of these are dealt to voters. Without a labelled toxic and a labelled clean text only the insults speak.
     """
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("long").alias("labelled_id"))
              .agg(F.max(F.col(label).cast("int")).alias("label")))
@@ -72,7 +74,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLED_
               .join(F.broadcast(chosen), "labelled_id")
               .select("label", "text", stems(distinct_words(F.col("text"))).alias("stems")))
     sample = written(sample.repartition(16), "labelled-sample")
-    vocabulary, lexicons = _telling_stems(sample)
+    vocabulary, lexicons = _telling_stems(sample, vocabulary_size, voting_stems)
     voters = [F.arrays_overlap("stems", _words(words)) for words in INSULTS + lexicons]
     voters += [F.regexp_like(F.coalesce("text", F.lit("")), F.lit(pattern)) for pattern in PATTERNS]
     votes = written(sample.select("stems", "label", F.array(*[v.cast("int") for v in voters]).alias("votes")), "votes")
@@ -135,7 +137,7 @@ def _code(votes: list[int]) -> str:
     return "".join(map(str, votes))
 
 
-def _telling_stems(sample: DataFrame) -> tuple[list[str], tuple[tuple[str, ...], ...]]:
+def _telling_stems(sample: DataFrame, vocabulary_size: int, voting_stems: int) -> tuple[list[str], tuple[tuple[str, ...], ...]]:
     """The stems to classify by, and the most telling of them dealt to several voters.
 
     A stem tells something if labelled toxic texts have it at least five times as often as
@@ -148,8 +150,8 @@ def _telling_stems(sample: DataFrame) -> tuple[list[str], tuple[tuple[str, ...],
     found = (sample.select("label", F.explode("stems").alias("stem")).groupBy("stem")
              .agg(*[F.count_if(F.col("label") == k).alias(f"n{k}") for k in (0, 1)])
              .where((F.col("n1") >= 3) & (F.col("n1") / sizes[1] >= 5 * (F.col("n0") + 1) / sizes[0]))
-             .orderBy(F.desc(F.col("n1") / sizes[1] - F.col("n0") / sizes[0]), "stem").limit(_VOCABULARY).collect())
-    strong = [row.stem for row in found if row.n1 / sizes[1] >= 20 * (row.n0 + 1) / sizes[0]][:_LEARNED_STEMS]
+             .orderBy(F.desc(F.col("n1") / sizes[1] - F.col("n0") / sizes[0]), "stem").limit(vocabulary_size).collect())
+    strong = [row.stem for row in found if row.n1 / sizes[1] >= 20 * (row.n0 + 1) / sizes[0]][:voting_stems]
     vocabulary = sorted({*known, *(row.stem for row in found)})
     return vocabulary, tuple(tuple(strong[k::_LEARNED_VOTERS]) for k in range(min(_LEARNED_VOTERS, len(strong))))
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chirpscope.llm import exact_dedup, languages, mixing, ngram_join, packing, secrets, toxicity
@@ -119,6 +120,13 @@ def test_equal_texts_keep_the_last_document(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_chunks_with_one_identifier_but_other_content_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "identifier", lambda chunk: F.left(chunk, F.lit(1)).cast("binary"))  # far too short
+    rows = spark.createDataFrame([(1, "one"), (2, "other"), (3, "ONE"), (4, None), (5, "")], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(rows).collect()}
+    assert found == {1: (3, 2), 3: (3, 2), 2: (2, 1), 4: (5, 2), 5: (5, 2)}
+
+
 def test_recipes_and_chunks_rebuild_every_text(spark, docs, texts):
     store = {bytes(r.chunk_id): r.chunk for r in exact_dedup.chunk_store(docs).collect()}
     rows = spark.createDataFrame([(lowered(t),) for t in texts], "t string")
@@ -248,6 +256,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and found[3].rejected and not found[2].rejected
 
 
+def test_every_sampled_text_has_its_share_of_a_dictionary(spark):
+    rows = [(i, f"word{chr(97 + i)} " * 2000, "aa") for i in range(10)] + [(10, "short", "aa")]
+    learned = languages.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"), dictionary_bytes=1000)
+    assert len(learned["aa"]) <= 1000 and b"short" in learned["aa"]
+    assert all(learned["aa"].count(b"word" + bytes([97 + i])) >= 14 for i in range(10))
+
+
 def test_toxic_stems_are_learned_from_labels(spark):
     rng = random.Random(4)
     # Made-up texts; "zork" plus an ending is this test's insult.
