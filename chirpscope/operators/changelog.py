@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpscope.functions.distribution import parse_distribution
@@ -44,17 +44,17 @@ def compact_stored_log(tables: TableSet) -> None:
     tables.change({"log": newest_updates(tables.read("log"))})
 
 
+def decoded_counts() -> list[Column]:
+    """The five class counts and the hashtag count that a stored value holds, null where it has none."""
+    value, is_hashtag = F.col("value"), F.col("store").isin(*HASHTAG_STORES)
+    return [*[F.when(F.col("store").isin(*SENTIMENT_STORES), c) for c in parse_distribution("value")],
+            F.when(is_hashtag & value.rlike(_INTEGER), F.trim(value).try_cast("bigint"))]
+
+
 def decode_values(entries: DataFrame) -> DataFrame:
     """Turn stored values into counts: five classes for sentiment stores, count for hashtags."""
-    is_sentiment = F.col("store").isin(*SENTIMENT_STORES)
-    is_hashtag = F.col("store").isin(*HASHTAG_STORES)
-    classes = parse_distribution("value")
-    value = F.col("value")
-    count = F.when(is_hashtag & value.rlike(_INTEGER), F.trim(value).try_cast("bigint"))
-    return entries.select(
-        "store", "key", "window_start", "window_end",
-        *[F.when(is_sentiment, c).alias(name) for c, name in zip(classes, CLASS_COLUMNS)],
-        count.alias("count"))
+    return entries.select("store", "key", "window_start", "window_end",
+                          *[count.alias(name) for count, name in zip(decoded_counts(), [*CLASS_COLUMNS, "count"])])
 
 
 def restore(log: DataFrame, stores: Iterable[str] | None = None) -> DataFrame:

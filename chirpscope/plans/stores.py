@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpscope.operators import changelog as log_ops
+from chirpscope.operators.history import add_updates
 from chirpscope.operators.ranking import by_count_then_name, top_k_per_group
 from chirpscope.operators.report import current
 from chirpscope.schemas import CLASS_COLUMNS, VIEW_COLUMNS
@@ -103,6 +104,11 @@ def compact_view_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("log")
 
 
+def keep_view_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of the stored views: what each entry showed, from when and until when."""
+    return add_updates(TableSet(spark, fresh_dir(spark, "view-history")), _log(spark, data_dir))
+
+
 def expire_old_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restored views minus windows past their retention."""
     log = _log(spark, data_dir)

@@ -33,6 +33,29 @@ COMPACT_VIEW_CHANGELOG = f"""
 SELECT store, key, {NAIVE}, value, kafka_partition, kafka_offset,
        make_timestamp(epoch_us(record_time)) AS record_time FROM ({NEWEST})"""
 
+KEEP_VIEW_HISTORY = f"""
+WITH instants AS (
+  SELECT DISTINCT store, key, window_start, record_time,
+         max({{'o': kafka_offset, 'r': record_time, 'p': kafka_partition, 'value': value, 'window_end': window_end}})
+           OVER (PARTITION BY store, key, window_start ORDER BY record_time RANGE UNBOUNDED PRECEDING) AS u
+  FROM view_changelog),
+shown AS (SELECT store, key, window_start, record_time, u.window_end AS window_end, u.value AS value FROM instants),
+decoded AS (
+  SELECT *, {_field('veryNegative')} AS very_negative, {_field('negative')} AS negative, {_field('neutral')} AS neutral,
+         {_field('positive')} AS positive, {_field('veryPositive')} AS very_positive,
+         CASE WHEN store LIKE 'hashtags-%' AND regexp_full_match(value, '\\s*-?\\d+\\s*') THEN TRY_CAST(trim(value) AS BIGINT) END AS count
+  FROM shown),
+states AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN concat_ws('|', 'shown', coalesce(epoch_us(window_end)::VARCHAR, '-'), coalesce(very_negative::VARCHAR, '-'),
+              coalesce(negative::VARCHAR, '-'), coalesce(neutral::VARCHAR, '-'), coalesce(positive::VARCHAR, '-'),
+              coalesce(very_positive::VARCHAR, '-'), coalesce(count::VARCHAR, '-')) END AS state
+  FROM decoded),
+changes AS (SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY store, key, window_start ORDER BY record_time)),
+periods AS (SELECT *, lead(record_time) OVER (PARTITION BY store, key, window_start ORDER BY record_time) AS next_time FROM changes)
+SELECT store, key, {NAIVE}, {CLASSES}, count, make_timestamp(epoch_us(record_time)) AS valid_from,
+       make_timestamp(epoch_us(next_time)) AS valid_to
+FROM periods WHERE state IS NOT NULL"""
+
 EXPIRE_OLD_WINDOWS = f"""
 SELECT store, key, {NAIVE}, {CLASSES}, count FROM ({STATE})
 WHERE store = 'sentiment-by-user'

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirpscope.functions import payloads
-from chirpscope.operators import corrections
+from chirpscope.operators import changelog, corrections, history
 from chirpscope.schemas import VIEW_COLUMNS
 from chirpscope.sources.table_set import TableSet
 from tests.compare import spark_rows
@@ -140,6 +140,22 @@ def test_word_weights_can_be_changed_back(spark, tmp_path, data_root, lexicon):
     assert rows(tables.read("views")) == first
 
 
+def test_view_history_in_parts_and_at_any_moment(spark, tmp_path, data_root):
+    log = spark.read.parquet(f"{data_root}/odd/view_changelog.parquet")
+    whole = rows(history.view_history(log))
+    tables = TableSet(spark, str(tmp_path / "set"))
+    for k in (2, 0, 1, 0):
+        found = history.add_updates(tables, log.where(F.pmod(F.xxhash64("kafka_offset", "store"), F.lit(3)) == k))
+    assert rows(found) == whole
+    now = changelog.restore(log)
+    assert rows(history.views_at(found, "2100-01-01")) == rows(now) == rows(found.where("valid_to is null").select(*now.columns))
+    moment = log.selectExpr("timestamp_micros(cast(percentile(unix_micros(record_time), 0.5) as bigint))").first()[0]
+    then = changelog.restore(log.where(F.col("record_time") <= F.lit(moment)))
+    assert rows(found.where(F.col("valid_from") <= F.lit(moment)).where(F.coalesce(F.col("valid_to") > F.lit(moment), F.lit(True)))
+                .select(*now.columns)) == rows(then)
+    assert history.view_history(log.where("false")).count() == 0
+
+
 def test_empty_topic(spark, tmp_path, envelopes, lexicon):
     tables = loaded(spark, tmp_path / "set", envelopes.where("false"), lexicon, zero_grace=True)
     assert corrections.repair_late_windows(tables).count() == corrections.forget_author(tables, "ann").count() == 0

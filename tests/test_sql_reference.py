@@ -46,6 +46,7 @@ CASES = {
     "restore_views_from_changelog": (stores, stores_sql),
     "compact_view_changelog": (stores, stores_sql),
     "expire_old_windows": (stores, stores_sql),
+    "keep_view_history": (stores, stores_sql),
     "current_user_distributions": (stores, stores_sql),
     "current_year_sentiment": (stores, stores_sql),
     "current_month_sentiment": (stores, stores_sql),
