@@ -6,6 +6,8 @@ count again, and tags differing in case are different tags.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +83,21 @@ def top_per_author(posts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("nick", "rank", "hashtag", "count")
 
 
-def approx_top_per_window(posts: DataFrame, days: int = 1, k: int = 10,
-                          max_items_tracked: int = 10_000) -> DataFrame:
+def tracked_items(error: float = 0.01, least_share: float = 0.001) -> int:
+    """Items a frequent-items sketch must track to keep an error limit.
+
+    The count of every tag with at least ``least_share`` of a window's occurrences is then off by
+    at most the part ``error`` of it. A sketch that tracks m items is off by up to 3.5 / m of all
+    occurrences. It only grows with the tags it meets, up to that number.
+    """
+    return ceil(3.5 / (error * least_share))
+
+
+def approx_top_per_window(posts: DataFrame, days: int = 1, k: int = 10, max_items_tracked: int = tracked_items()) -> DataFrame:
     """Approximate top k tags per window with a bounded-memory frequent-items sketch.
 
     Each task keeps one sketch of at most ``max_items_tracked`` items per window, merged
-    across tasks; memory does not grow with the number of distinct tags.
+    across tasks; :func:`tracked_items` derives that number from the error allowed.
     """
     occ = with_window(occurrences(posts, keep=("record_time",)), days)
     sketch = F.expr(f"approx_top_k(hashtag, {int(k)}, {int(max_items_tracked)})")

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpscope.operators import promotion
+from chirpscope.operators import disputes, promotion
 from chirpscope.operators.classifier import SentimentModel
 from chirpscope.plans.ingest import load_lexicon
 from chirpscope.session import fresh_dir
@@ -38,3 +38,8 @@ def promote_better_scorer(spark: SparkSession, data_dir: str,
     """Compare a newly trained model with the word list on posts rated since ``cutoff``, and promote the better one."""
     tables = TableSet(spark, fresh_dir(spark, "scorers"))
     return promotion.promote_better_scorer(tables, read_table(spark, data_dir, RATED_POSTS), load_lexicon(spark, data_dir), cutoff)
+
+
+def settle_rating_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training label per rated post, with careful raters counting for more than careless ones."""
+    return disputes.settle_disputes(TableSet(spark, fresh_dir(spark, "ratings")), read_table(spark, data_dir, RATED_POSTS))

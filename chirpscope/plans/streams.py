@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chirpscope.functions.distribution import summed_counts
 from chirpscope.functions.timestamps import utc_month_start
 from chirpscope.operators.distributions import with_event_time
+from chirpscope.operators.hashtags import tracked_items
 from chirpscope.plans.ingest import load_lexicon
 from chirpscope.schemas import CLASS_COLUMNS, HASHTAG_STORES, SENTIMENT_STORES, STORES
 from chirpscope.session import fresh_dir
@@ -140,14 +141,15 @@ def stream_sentiment_by_calendar_month(spark: SparkSession, data_dir: str, laten
 
 
 def approx_top_hashtags_per_day(spark: SparkSession, data_dir: str, k: int = 10,
-                                max_items_tracked: int = 10_000) -> DataFrame:
+                                error: float = 0.01, least_share: float = 0.001) -> DataFrame:
     """Approximate top k tags per 1-day window, maintained on the scored post stream.
 
-    State per window is one frequent-items sketch of at most ``max_items_tracked`` items,
-    so memory stays bounded however many distinct tags a busy day brings.
+    State per window is one frequent-items sketch of bounded size, however many tags a day
+    brings. It is large enough that the count of a tag with at least ``least_share`` of the day's
+    occurrences is off by at most the part ``error`` of it.
     """
     root = fresh_dir(spark, "approx-top-tags")
     query, schema = sketches.start_sketches(_scored_post_stream(spark, data_dir), f"{root}/sketches",
-                                            f"{root}/checkpoints", days=1, max_items_tracked=max_items_tracked)
+                                            f"{root}/checkpoints", days=1, max_items_tracked=tracked_items(error, least_share))
     query.awaitTermination()
     return sketches.read_top(spark, f"{root}/sketches", schema, k)

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chirpscope.functions.text import hashtags
+from chirpscope.operators.hashtags import tracked_items
 from chirpscope.streaming.store import BatchWriter, read_latest
 
 
-def window_sketches(posts: DataFrame, days: int = 1, max_items_tracked: int = 10_000,
+def window_sketches(posts: DataFrame, days: int = 1, max_items_tracked: int = tracked_items(),
                     lateness: str | None = None) -> DataFrame:
     """Streaming aggregate: one tag sketch per tumbling window on record time."""
     df = posts.withWatermark("record_time", lateness) if lateness else posts
@@ -28,7 +29,7 @@ def window_sketches(posts: DataFrame, days: int = 1, max_items_tracked: int = 10
 
 
 def start_sketches(posts: DataFrame, root: str, checkpoint: str, days: int = 1,
-                   max_items_tracked: int = 10_000, lateness: str | None = None,
+                   max_items_tracked: int = tracked_items(), lateness: str | None = None,
                    trigger: dict | None = None) -> tuple[StreamingQuery, StructType]:
     """Start the sketch query; return it and the stored rows' schema (needed to read them)."""
     sketches = window_sketches(posts, days, max_items_tracked, lateness)

@@ -214,3 +214,16 @@ def test_report_prints_every_section_and_survives_a_failing_one(spark, sf001):
     messages = []
     printed = print_report(broken, as_of=as_of, emit=messages.append)
     assert set(printed.values()) == {-1} and len(messages) == 7
+
+
+def test_approximate_counts_keep_their_error_with_more_tags_than_tracked(spark):
+    error, share = 0.05, 0.02
+    tracked = hashtags.tracked_items(error, share)
+    counts = {f"hot{i}": 12_000 + 100 * i for i in range(10)}
+    rare = spark.range(10 * tracked * 4).selectExpr(f"concat('#rare', id % {10 * tracked}) as body")
+    hot = spark.createDataFrame(list(counts.items()), "tag string, n int").selectExpr("concat('#', tag) as body", "explode(sequence(1, n))").select("body")
+    posts = hot.unionByName(rare).withColumn("record_time", F.lit(datetime(2024, 1, 1))).repartition(8)
+    assert min(counts.values()) >= share * (sum(counts.values()) + 40 * tracked)
+    found = {r["hashtag"]: r["estimate"] for r in hashtags.approx_top_per_window(posts, max_items_tracked=tracked).collect()}
+    assert set(found) == set(counts)
+    assert all(abs(found[tag] - n) <= error * n for tag, n in counts.items())
