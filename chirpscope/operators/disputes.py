@@ -35,7 +35,7 @@ def settle_disputes(tables: TableSet, rated: DataFrame, rounds: int = 20) -> Dat
     votes = tables.stage(counted_ratings(rated))
     shares = [F.avg((F.col("label") == label).cast("double")).alias(f"q{k}") for k, label in enumerate(LABELS)]
     beliefs = votes.groupBy("post_id").agg(*shares).checkpoint()
-    for _ in range(rounds):
+    for _ in range(0 if votes.isEmpty() else rounds):
         habits = _habits(votes, beliefs)
         common = beliefs.agg(*[F.ln(F.avg(f"q{k}")) for k in _TRUE]).first()
         evidence = votes.join(habits, ["rater", "label"]).groupBy("post_id").agg(*[F.sum(F.ln(f"c{k}")).alias(f"e{k}") for k in _TRUE])
