@@ -6,8 +6,8 @@ next symbol from the whole document so far, and the counts say how likely each w
 those of its ending. Words that were never counted share what Good and Turing's estimate leaves
 for unseen ones: the share of words that were counted once.
 
-The network learns from a share of the documents that grows with the corpus. Tasks train on
-their own documents side by side, and after each round their parameters are averaged.
+The network learns from all training documents. Tasks train on their own documents side by
+side, and after each round their parameters are averaged.
 
 A bounded table of frequent words is sent to all tasks. Counts of rarer words, a small part of
 any text, are joined to the documents that hold them.
@@ -34,7 +34,7 @@ _ROWS_PER_TASK = 1 << 40
 _BLOCK = 64  # parameters that are averaged as one row
 
 
-def score_texts(docs: DataFrame, training: Column, frequent: int = 1024, shared: int = 1 << 18, share: float = 1 / 16,
+def score_texts(docs: DataFrame, training: Column, frequent: int = 1024, shared: int = 1 << 18, share: float = 1.0,
                 least_words: int = 2_000_000, rounds: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The log-probability of every whole text, under word counts alone and under the model.
 
@@ -44,9 +44,10 @@ def score_texts(docs: DataFrame, training: Column, frequent: int = 1024, shared:
 
     ``training`` marks the rows to learn from (null: no). ``frequent`` words are symbols of the
     network, and the counts of up to ``shared`` words go to all tasks. The network learns from
-    ``share`` of the training documents, or from more where these hold fewer than
-    ``least_words`` words, in ``rounds`` parts. Without training rows every word is unknown.
-    Repeated rows are documents of their own; other columns are ignored.
+    all training documents in ``rounds`` parts, each document in one of them. To save time, a
+    ``share`` below 1 leaves out the others, unless it holds fewer than ``least_words`` words.
+    Without training rows every word is unknown. Repeated rows are documents of their own; other
+    columns are ignored.
 
     Returns one row per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     the training documents), ``train_tokens`` (their number of tokens), ``base_score`` (log10
@@ -164,16 +165,16 @@ class WordTable:
 
 
 def _fitted(learned: DataFrame, table: WordTable, share: float, rounds: int) -> GatedModel:
-    """Train on ``share`` of the documents, one part per round, and average what the tasks learned."""
+    """Train on ``share`` of the documents (1: all), one part per round, and average what the tasks learned."""
     model = GatedModel(table.frequent, _ENDINGS)
     model.start_from_counts(table.symbol_counts)
     if not table.total:
         return model
     spot = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 40)) / float(1 << 40)
-    chosen = written(learned.where(spot < share).withColumn("round", F.floor(spot / share * rounds).cast("int")), "training-texts")
+    part = F.floor(spot / share * rounds)
     for number in range(rounds):
         learner = _learner(table, model, rate=0.01 / (1 + number))
-        parts = (chosen.where(F.col("round") == number).select("text")
+        parts = (learned.where(part == number).select("text")
                  .mapInArrow(learner, "block long, weight double, numbers array<double>"))
         mean = [(F.sum(F.get("numbers", F.lit(k)) * F.col("weight")) / F.sum("weight")).alias(f"n{k}") for k in range(_BLOCK)]
         averaged = parts.groupBy("block").agg(*mean).toArrow().sort_by("block")

@@ -7,12 +7,16 @@ their order; each further symbol is a class of its own.
 Documents run side by side in lanes, one after another, and a lane is cut into windows. The
 state is carried from window to window, so every symbol is predicted from all of its document
 before it; it starts anew after each document. Training truncates backpropagation at the start
-of a window.
+of a window, and cuts long documents into pieces that are learned side by side.
+
+Tables with a column per symbol of the text have the possible outcomes in rows, so that numpy
+adds them up along contiguous memory.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 
@@ -50,10 +54,11 @@ class GatedModel:
         return np.concatenate([getattr(self, name).ravel() for name in _NAMES])
 
     def with_vector(self, vector: np.ndarray) -> GatedModel:
-        at = 0
+        """Take over all parameters; later changes of a float32 ``vector`` change the model."""
+        at, vector = 0, vector.astype(np.float32, copy=False)
         for name in _NAMES:
             old = getattr(self, name)
-            setattr(self, name, vector[at:at + old.size].reshape(old.shape).astype(np.float32))
+            setattr(self, name, vector[at:at + old.size].reshape(old.shape))
             at += old.size
         return self
 
@@ -76,106 +81,151 @@ class GatedModel:
             result[part[held]] = self._outputs(flat, target)
         return result
 
-    def _run(self, symbols: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The state before each symbol of a window, and the one after it."""
+    def _run(self, symbols: np.ndarray, state: np.ndarray, last: np.ndarray | None = None,
+             keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The state before each symbol of a window, and the one after it.
+
+        The state starts anew after the symbols that ``last`` marks, by default those that close
+        a document. ``keep`` takes each step's update, reset, fresh state and its proposal.
+        """
         hidden = self.hidden
         states = np.empty((*symbols.shape, hidden), np.float32)
-        more = (symbols != self.end).astype(np.float32)[..., None]
+        goes_on = (symbols != self.end if last is None else ~last).astype(np.float32)[..., None]
+        # A sigmoid is half of a tanh at half the place, and a half.
+        half = np.repeat(np.float32([0.5, 0.5, 1]), hidden)
+        inputs, recurrent = self.inputs * half, self.state * half
         for t, now in enumerate(symbols):
             states[t] = state
-            given = self.inputs[now]
-            before = state @ self.state
-            gates = given[:, :2 * hidden] + before[:, :2 * hidden]
-            np.tanh(gates * np.float32(0.5), out=gates)
-            gates *= np.float32(0.5)
-            gates += np.float32(0.5)
+            given, before = inputs[now], state @ recurrent
+            gates, proposal = given[:, :2 * hidden] + before[:, :2 * hidden], before[:, 2 * hidden:]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
             update, reset = gates[:, :hidden], gates[:, hidden:]
-            fresh = np.tanh(given[:, 2 * hidden:] + reset * before[:, 2 * hidden:])
+            fresh = reset * proposal
+            fresh += given[:, 2 * hidden:]
+            np.tanh(fresh, out=fresh)
             if keep is not None:
-                keep.append((state, update, reset, fresh, before[:, 2 * hidden:]))
-            state = (fresh + update * (state - fresh)) * more[t]
+                keep[0, t], keep[1, t], keep[2, t], keep[3, t] = update, reset, fresh, proposal
+            state = state - fresh
+            state *= update
+            state += fresh
+            state *= goes_on[t]
         return states, state
 
     def _outputs(self, states: np.ndarray, target: np.ndarray, gradient: dict | None = None) -> np.ndarray:
-        """Log-probability of each target symbol; with ``gradient``, adds to it and replaces it by the loss's slope."""
-        kind = self.class_of(target)
-        rows = np.arange(len(target))
-        scores = states @ self.classes + self.class_bias
-        result, shares = _log_softmax(scores, rows, kind)
-        if gradient is not None:
-            shares[rows, kind] -= 1
-            gradient["classes"], gradient["class_bias"] = states.T @ shares, shares.sum(axis=0)
-            gradient["states"] = shares @ self.classes.T
+        """Log-probability of each target symbol; ``gradient``, if given, takes the slopes of the loss."""
+        kind, learns = self.class_of(target), gradient is not None
+        scores = self.classes.T @ states.T
+        scores += self.class_bias[:, None]
+        result = _log_softmax(scores, kind, learns)
+        if learns:
+            gradient["classes"], gradient["class_bias"] = (scores @ states).T, scores.sum(axis=1)
+            gradient["states"] = scores.T @ self.classes.T
             gradient["members"], gradient["member_bias"] = np.zeros_like(self.members), np.zeros_like(self.member_bias)
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
         bounds = np.searchsorted(kind[order], np.arange(self.word_classes + 1))
-        for k, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        order = order[:bounds[-1]]
+        some, within, chosen = states[order], target[order] % self.class_size, np.empty(len(order), np.float32)
+        slopes = np.empty_like(some)
+        for k, (begin, end) in enumerate(pairwise(bounds)):
             if begin == end:
                 continue
-            those, members = order[begin:end], slice(k * self.class_size, min((k + 1) * self.class_size, self.words))
-            within = target[those] - members.start
-            some = states[those]
-            chosen, shares = _log_softmax(some @ self.members[members].T + self.member_bias[members], np.arange(len(those)), within)
-            result[those] += chosen
-            if gradient is not None:
-                shares[np.arange(len(those)), within] -= 1
-                gradient["members"][members], gradient["member_bias"][members] = shares.T @ some, shares.sum(axis=0)
-                gradient["states"][those] += shares @ self.members[members]
+            members, those = slice(k * self.class_size, min((k + 1) * self.class_size, self.words)), slice(begin, end)
+            scores = self.members[members] @ some[those].T
+            scores += self.member_bias[members, None]
+            chosen[those] = _log_softmax(scores, within[those], learns)
+            if learns:
+                gradient["members"][members], gradient["member_bias"][members] = scores @ some[those], scores.sum(axis=1)
+                slopes[those] = scores.T @ self.members[members]
+        result[order] += chosen
+        if learns:
+            gradient["states"][order] += slopes
         return result
 
-    def train(self, symbols: np.ndarray, starts: np.ndarray, lanes: int = 32, window: int = 32, rate: float = 0.004) -> None:
-        """One pass over the documents with truncated backpropagation and Adam steps."""
-        places = in_lanes(starts, len(symbols), lanes)
+    def train(self, symbols: np.ndarray, starts: np.ndarray, window: int = 32, rate: float = 0.004, piece: int = 1024) -> None:
+        """One pass over all symbols with truncated backpropagation and Adam steps.
+
+        Documents longer than ``piece`` symbols are cut, and each piece starts without a state.
+        The more symbols there are, the more lanes learn at once.
+        """
+        starts = np.union1d(starts, np.concatenate([np.arange(a, b, piece) for a, b in pairwise([*starts, len(symbols)])]))
+        last = np.zeros(len(symbols), bool)
+        last[starts[1:] - 1] = last[-1] = True
+        places = in_lanes(starts, len(symbols), min(max(len(symbols) >> 12, 32), 128))
         lengths = (places >= 0).sum(axis=1)
         state = np.zeros((len(places), self.hidden), np.float32)
-        first, second = (dict.fromkeys(_NAMES, 0.0) for _ in range(2))
+        numbers = self.vector()
+        self.with_vector(numbers)
+        first, second = np.zeros_like(numbers), np.zeros_like(numbers)
         for step, at in enumerate(range(0, places.shape[1], window), 1):
             running = int((lengths > at).sum())
             part = places[:running, at:at + window].T
             held = part >= 0
             seen = np.where(held, symbols[part], self.end)
-            gradient, state = self._gradient(seen, held, state[:running])
-            for name in _NAMES:
-                slope = gradient[name] / held.sum()
-                first[name] = 0.9 * first[name] + 0.1 * slope
-                second[name] = 0.99 * second[name] + 0.01 * slope * slope
-                change = first[name] / (1 - 0.9 ** step) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-6)
-                setattr(self, name, (getattr(self, name) - rate * change).astype(np.float32))
-
-    def _gradient(self, symbols: np.ndarray, held: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
+            gradient, state = self._gradient(seen, held, state[:running], last[part])
+            slope = np.concatenate([gradient[name].ravel() for name in _NAMES])
+            slope /= float(held.sum())
+            first += 0.1 * (slope - first)
+            slope *= slope
+            second += 0.01 * (slope - second)
+            change = np.sqrt(second / (1 - 0.99 ** step))
+            change += 1e-6
+            numbers -= rate / (1 - 0.9 ** step) * first / change
+
+    def _gradient(self, symbols: np.ndarray, held: np.ndarray, state: np.ndarray, last: np.ndarray | None = None) -> tuple[dict, np.ndarray]:
         """The slope of the loss over one window, and the state after it."""
-        hidden, steps, gradient = self.hidden, [], {}
-        states, after = self._run(symbols, state, steps)
+        hidden, gradient = self.hidden, {}
+        last = symbols == self.end if last is None else last
+        steps = np.empty((4, *symbols.shape, hidden), np.float32)
+        states, after = self._run(symbols, state, last, steps)
         kept = held.ravel()
         self._outputs(states.reshape(-1, hidden)[kept], symbols[held], gradient)
         on_states = np.zeros((held.size, hidden), np.float32)
         on_states[kept] = gradient.pop("states")
         on_states = on_states.reshape(states.shape)
-        gradient["inputs"], gradient["state"] = np.zeros_like(self.inputs), np.zeros_like(self.state)
-        more = (symbols != self.end).astype(np.float32)[..., None]
-        given, later = np.empty((*symbols.shape, 3 * hidden), np.float32), np.zeros_like(state)
+        update, reset, fresh, proposal = steps
+        # How the state after a step changes with what goes into the fresh state and into the update.
+        carried = update * ~last[..., None]
+        by_fresh = (~last[..., None] - carried) * (1 - fresh * fresh)
+        by_update = (states - fresh) * carried * (1 - update)
+        by_reset = proposal * reset * (1 - reset)
+        given, on_fresh, later = np.empty((*symbols.shape, 3 * hidden), np.float32), np.empty_like(states), np.zeros_like(state)
+        back = np.ascontiguousarray(self.state.T)
         for t in range(len(symbols) - 1, -1, -1):
-            before, update, reset, fresh, proposal = steps[t]
-            later = later * more[t]
-            on_fresh = later * (1 - update) * (1 - fresh * fresh)
-            on_update = later * (before - fresh) * update * (1 - update)
-            on_reset = on_fresh * proposal * reset * (1 - reset)
-            given[t] = np.concatenate([on_update, on_reset, on_fresh], axis=1)
-            on_product = np.concatenate([on_update, on_reset, on_fresh * reset], axis=1)
-            gradient["state"] += before.T @ on_product
-            later = later * update + on_product @ self.state.T + on_states[t]
-        np.add.at(gradient["inputs"], symbols.ravel(), given.reshape(-1, 3 * hidden))
+            np.multiply(later, by_fresh[t], out=on_fresh[t])
+            np.multiply(later, by_update[t], out=given[t, :, :hidden])
+            np.multiply(on_fresh[t], by_reset[t], out=given[t, :, hidden:2 * hidden])
+            np.multiply(on_fresh[t], reset[t], out=given[t, :, 2 * hidden:])
+            later *= carried[t]
+            later += given[t] @ back
+            later += on_states[t]
+        gradient["state"] = states.reshape(-1, hidden).T @ given.reshape(-1, 3 * hidden)
+        given[..., 2 * hidden:] = on_fresh
+        gradient["inputs"] = _sums_by(symbols.ravel(), given.reshape(-1, 3 * hidden), len(self.inputs))
         return gradient, after
 
 
-def _log_softmax(scores: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-probability of the chosen column of each row, and all probabilities."""
-    scores -= scores.max(axis=1, keepdims=True)
-    result = scores[rows, chosen]
+def _sums_by(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each symbol."""
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
+    found, first = np.unique(symbols[order], return_index=True)
+    sums = np.zeros((size, rows.shape[1]), np.float32)
+    sums[found] = np.add.reduceat(rows[order], first, axis=0)
+    return sums
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
+    """The log-probability of the chosen row in each column; with ``slopes``, ``scores`` become those of the loss."""
+    columns = np.arange(len(chosen))
+    scores -= scores.max(axis=0)
+    result = scores[chosen, columns]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    scores /= total
-    return result - np.log(total[:, 0]), scores
+    total = scores.sum(axis=0)
+    if slopes:
+        scores /= total
+        scores[chosen, columns] -= 1
+    return result - np.log(total)
 
 
 def in_lanes(starts: np.ndarray, size: int, lanes: int) -> np.ndarray:

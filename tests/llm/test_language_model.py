@@ -53,6 +53,19 @@ def test_counts_equal_plain_ones_and_the_model_beats_them(spark, rows, shared):
     assert all(r["score"] < 0 for r in scores)
 
 
+def test_every_training_document_is_learned_from(spark):
+    words = "one two three four five six seven eight nine ten".split()
+
+    def unseen(turned):
+        texts = [" ".join(words[::-1] if i == turned else words) for i in range(20)]
+        docs = spark.createDataFrame([(i, text, i > 0) for i, text in enumerate(texts)], "doc_id long, text string, learn boolean").coalesce(1)
+        return score_texts(docs, F.col("learn"), frequent=16, least_words=0).where("doc_id = 0").first()["score"]
+
+    # Word counts stay the same when a document is turned round, so only the network can tell.
+    whole = unseen(None)
+    assert all(unseen(turned) != whole for turned in (5, 12, 19))
+
+
 def test_without_training_rows_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", None, 1, "w", "s"), (2, None, False, 1, "w", "s")], SCHEMA)
     found = score_texts(docs, F.col("learn")).orderBy("doc_id").collect()
