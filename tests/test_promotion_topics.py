@@ -76,6 +76,12 @@ def test_topics_are_told_apart_and_named(spark):
     assert post_topics(posts.where("false")).count() == 0 and post_topics(posts.where("body is null")).count() == 1
 
 
+def test_each_post_is_given_its_topic_once(spark):
+    posts = spark.createDataFrame([("train ticket station", "NEUTRAL"), ("flour oven bread", "POSITIVE")] * 20, "body string, sentiment string")
+    plan = post_topics(posts, topics=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan  # the model is applied before its results are counted in several ways
+
+
 def test_topics_cover_all_posts(spark, sf001):
     found = trends.discover_post_topics(spark, sf001).collect()
     assert sum(r["posts"] for r in found) == spark.read.parquet(f"{sf001}/scored_posts.parquet").count()
