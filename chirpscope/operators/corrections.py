@@ -3,7 +3,8 @@
 They work on a :class:`~chirpscope.sources.table_set.TableSet` with these tables, and change all
 that belong together in one step:
 
-* ``posts``: analysed posts; ``quarantine``: rejected records with key, payload and reason;
+* ``posts``: analysed posts, with the window lengths that each came too late for in ``late_for``
+  (null for posts in time); ``quarantine``: rejected records with key, payload and reason;
 * ``views``: the entries of the nine views, with the number of posts behind each;
 * ``lexicon``: the word weights that the posts are labelled with;
 * ``late``: records that the views of a window length lack, since they came after its window closed.
@@ -23,7 +24,7 @@ from chirpscope.operators import ingest
 from chirpscope.operators.entries import ENTRY_COLUMNS, entry_counts, with_changes
 from chirpscope.operators.lateness import late_records
 from chirpscope.operators.scoring import label_posts
-from chirpscope.operators.views import all_views, as_topic_records
+from chirpscope.operators.views import LATE_FOR, all_views, as_topic_records
 from chirpscope.schemas import CLASS_COLUMNS, SENTIMENT_STORES
 from chirpscope.sources.table_set import TableSet
 
@@ -38,26 +39,34 @@ def load_posts(tables: TableSet, envelopes: DataFrame, lexicon: DataFrame, zero_
     reaches its end. The records that come later are left out of the views of that length and
     listed in ``late``.
     """
-    checked = tables.stage(ingest.checked_records(envelopes))
+    late = late_records(envelopes).select(*ingest.RECORD_KEY, "window_days") if zero_grace else envelopes.sparkSession.createDataFrame([], _NO_LATE)
+    late = tables.stage(late, "late")
+    records = ingest.checked_records(envelopes)
+    # Distinct records are already grouped by their key, so the join does not move them again.
+    records = records.join(_lengths(late), ingest.RECORD_KEY, "left") if zero_grace else records.withColumn(LATE_FOR, F.lit(None).cast("array<int>"))
+    checked = tables.stage(records)
     accepted = ingest.analyse(checked.where(F.col("status") == payloads.ACCEPTED), lexicon)
-    posts = tables.stage(accepted.select(*ingest.ANALYSED_COLUMNS), "posts")
-    views = all_views(posts).select(*ENTRY_COLUMNS)
-    late = checked.sparkSession.createDataFrame([], _NO_LATE)
-    if zero_grace:
-        late = tables.stage(late_records(envelopes).select(*ingest.RECORD_KEY, "window_days"), "late")
-        views = with_changes(views, _late_counts(posts, late), sign=-1).where("posts > 0").select(*ENTRY_COLUMNS)
-    tables.change({"views": views, "late": late, "quarantine": _rejected(checked), "lexicon": lexicon})
+    posts = tables.stage(accepted.select(*ingest.ANALYSED_COLUMNS, LATE_FOR), "posts")
+    views = all_views(posts if zero_grace else posts.drop(LATE_FOR)).select(*ENTRY_COLUMNS)
+    tables.change({"views": views, "quarantine": _rejected(checked), "lexicon": lexicon})
 
 
 def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == payloads.REJECTED).select(*ingest.RECORD_KEY, "key", "record_time", "value", "reason")
 
 
+def _lengths(late: DataFrame) -> DataFrame:
+    """The window lengths that each late record came too late for, in rising order."""
+    return late.groupBy(*ingest.RECORD_KEY).agg(F.sort_array(F.collect_set("window_days")).alias(LATE_FOR))
+
+
 def _late_counts(posts: DataFrame, late: DataFrame) -> DataFrame:
-    """What the late posts add to the views of the window lengths that lack them."""
-    lacking = late.groupBy(*ingest.RECORD_KEY).agg(F.collect_set("window_days").alias("lengths"))
-    return entry_counts(posts.join(lacking, ingest.RECORD_KEY),
-                        counts_in=lambda days: F.array_contains("lengths", days) if days else F.lit(False))
+    """What the late posts add to the views of the window lengths that lack them.
+
+    Posts in time are left out before the join, so that only late ones are moved.
+    """
+    lacking = posts.where(F.col(LATE_FOR).isNotNull()).drop(LATE_FOR).join(_lengths(late), ingest.RECORD_KEY)
+    return entry_counts(lacking, counts_in=lambda days: F.array_contains(LATE_FOR, days) if days else F.lit(False))
 
 
 def repair_late_windows(tables: TableSet) -> DataFrame:
@@ -164,5 +173,5 @@ def recover_quarantined(tables: TableSet) -> DataFrame:
     recovered = tables.stage(ingest.analyse(accepted, tables.read("lexicon")).select(*ingest.ANALYSED_COLUMNS, F.col("key").alias("reason")))
     tables.change({"quarantine": quarantine.join(recovered.select(*ingest.RECORD_KEY), ingest.RECORD_KEY, "left_anti"),
                    "views": with_changes(tables.read("views"), entry_counts(recovered)).select(*ENTRY_COLUMNS), "recovered": recovered},
-                  add={"posts": recovered.select(*posts.columns)})
+                  add={"posts": recovered.withColumn(LATE_FOR, F.lit(None).cast("array<int>")).select(*posts.columns)})
     return tables.read("recovered")

@@ -39,11 +39,11 @@ def distinct_tags_per_post(posts: DataFrame, keep: tuple[str, ...]) -> DataFrame
     return posts.select(*keep, F.explode(F.array_distinct(hashtags("body"))).alias("hashtag"))
 
 
-def window_counts(posts: DataFrame, days: int, time_col: str = "record_time") -> DataFrame:
-    """Occurrences per hashtag and fixed tumbling window."""
-    occ = occurrences(posts, keep=(time_col,))
+def window_counts(posts: DataFrame, days: int, time_col: str = "record_time", by: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences per hashtag and fixed tumbling window, split further by the columns ``by``."""
+    occ = occurrences(posts, keep=(time_col, *by))
     occ = with_window(occ, days, time_col)
-    return (occ.groupBy("hashtag", "window_start", "window_end")
+    return (occ.groupBy("hashtag", "window_start", "window_end", *by)
                .agg(F.count(F.lit(1)).alias("count")))
 
 

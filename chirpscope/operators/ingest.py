@@ -91,12 +91,14 @@ def checked_records(envelopes: DataFrame) -> DataFrame:
     """All distinct records after one pass of parsing and one shuffle.
 
     Rejected records have their payload text in ``value`` and their ``reason``, accepted ones
-    their decoded post fields; ``status`` tells them apart.
+    their decoded post fields; ``status`` tells them apart. Copies are few, so records are
+    grouped by key before copies are dropped: otherwise each task would first sort all it reads.
     """
     rejected = F.col("status") == payloads.REJECTED
-    return distinct_records(classify(envelopes).select(
+    checked = classify(envelopes).select(
         *RECORD_KEY, "key", "record_time", "status", "reason", F.when(rejected, F.col("value")).alias("value"),
-        *payloads.post_fields("value", "parsed")))
+        *payloads.post_fields("value", "parsed"))
+    return distinct_records(checked.repartition(*RECORD_KEY))
 
 
 class RejectedPayload(ValueError):

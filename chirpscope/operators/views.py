@@ -7,6 +7,10 @@ Batch builds share work: posts are aggregated once into a per-author, per-day ta
 a per-tag, per-day table), whose lineage is cut with a reliable checkpoint; every coarser
 view is a roll-up of that much smaller table, since 30- and 365-day windows are whole
 epoch-aligned days.
+
+Posts can have a column ``late_for``: the window lengths in days whose views leave the post out,
+since it came after its window had closed. No window closes before the days in it, so a post
+that any view leaves out is also left out of the 1-day views.
 """
 
 from __future__ import annotations
@@ -36,13 +40,23 @@ def _as_view(df: DataFrame, store: str, key) -> DataFrame:
     return df.withColumns(cols).select(*VIEW_COLUMNS, "posts")
 
 
+LATE_FOR = "late_for"
+
+
+def _counted(daily: DataFrame, days: int | None) -> DataFrame:
+    """The counts of those posts that the views of one window length hold."""
+    if days is None or LATE_FOR not in daily.columns:
+        return daily
+    return daily.where(~F.coalesce(F.array_contains(LATE_FOR, days), F.lit(False))).drop(LATE_FOR)
+
+
 def sentiment_views(daily: DataFrame) -> DataFrame:
     """The seven sentiment views from a per-author, per-day count table."""
     parts = []
     for store, (kind, per_author, days) in STORES.items():
         if kind != "sentiment":
             continue
-        rolled = roll_up(daily, days, per_author)
+        rolled = roll_up(_counted(daily, days), days, per_author)
         key = F.col("nick") if per_author else F.lit(GLOBAL_KEYS[days])
         parts.append(_as_view(rolled, store, key))
     out = parts[0]
@@ -54,11 +68,11 @@ def sentiment_views(daily: DataFrame) -> DataFrame:
 def hashtag_views(daily_tags: DataFrame) -> DataFrame:
     """The two hashtag views from per-tag, per-day occurrence counts."""
     month_start, month_end = window_bounds("window_start", 30)
-    month = (daily_tags.withColumns({"m_start": month_start, "m_end": month_end})
+    month = (_counted(daily_tags, 30).withColumns({"m_start": month_start, "m_end": month_end})
              .groupBy("hashtag", "m_start", "m_end").agg(F.sum("count").cast("long").alias("count"))
              .withColumnsRenamed({"m_start": "window_start", "m_end": "window_end"}))
     return (_as_view(month, "hashtags-by-month", F.col("hashtag"))
-            .unionByName(_as_view(daily_tags, "hashtags-by-day", F.col("hashtag"))))
+            .unionByName(_as_view(_counted(daily_tags, 1), "hashtags-by-day", F.col("hashtag"))))
 
 
 def all_views(analysed: DataFrame, cut_lineage: bool = True) -> DataFrame:
@@ -66,8 +80,9 @@ def all_views(analysed: DataFrame, cut_lineage: bool = True) -> DataFrame:
 
     ``posts`` is the number of posts or tag occurrences behind an entry.
     """
-    daily = daily_author_counts(analysed.select("nick", "record_time", "sentiment"))
-    daily_tags = window_counts(analysed.select("body", "record_time"), 1)
+    late = (LATE_FOR,) if LATE_FOR in analysed.columns else ()
+    daily = daily_author_counts(analysed.select("nick", "record_time", "sentiment", *late), by=late)
+    daily_tags = window_counts(analysed.select("body", "record_time", *late), 1, by=late)
     if cut_lineage:
         checkpoint_root(analysed.sparkSession)
         daily = daily.checkpoint()

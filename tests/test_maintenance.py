@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chirpscope.functions import payloads
 from chirpscope.operators import changelog, corrections, history
-from chirpscope.schemas import VIEW_COLUMNS
+from chirpscope.operators.views import all_views
+from chirpscope.schemas import STORES, VIEW_COLUMNS
 from chirpscope.sources.table_set import TableSet
 from tests.compare import spark_rows
 
@@ -60,6 +61,35 @@ def test_second_repair_finds_nothing(spark, tmp_path, envelopes, lexicon):
     assert rows(tables.read("views")) == rows(whole.read("views"))
 
 
+def test_views_lack_late_posts_by_window_length(spark, tmp_path, envelopes, lexicon):
+    tables = loaded(spark, tmp_path / "late", envelopes, lexicon, zero_grace=True)
+    posts, late, views = tables.read("posts"), tables.read("late"), tables.read("views")
+    assert late.select("window_days").distinct().count() > 1
+    for days in (1, 30, 365):
+        stores = [store for store, (_, _, length) in STORES.items() if length == days]
+        in_time = posts.join(late.where(F.col("window_days") == days), ["kafka_partition", "kafka_offset"], "left_anti").drop("late_for")
+        expected = all_views(in_time, cut_lineage=False).select(*views.columns)
+        assert rows(views.where(F.col("store").isin(stores))) == rows(expected.where(F.col("store").isin(stores)))
+
+
+def test_repair_moves_late_posts_only(spark, tmp_path, envelopes, lexicon):
+    tables = loaded(spark, tmp_path / "late", envelopes, lexicon, zero_grace=True)
+    posts = tables.read("posts")
+    added = corrections._late_counts(posts, tables.read("late"))
+    assert "isnotnull(late_for" in added._jdf.queryExecution().optimizedPlan().toString()  # a filter below the join
+    assert 0 < posts.where("late_for is not null").count() < posts.count() / 2
+
+
+def test_recovered_posts_are_not_repaired_again(spark, tmp_path, data_root, lexicon):
+    envelopes = spark.read.parquet(f"{data_root}/sf0.01/post_stream.parquet")
+    whole = loaded(spark, tmp_path / "whole", envelopes, lexicon)
+    tables = loaded(spark, tmp_path / "late", envelopes, lexicon, zero_grace=True)
+    for each in (whole, tables):
+        assert corrections.recover_quarantined(each).count() > 0
+    assert corrections.repair_late_windows(tables).count() > 0
+    assert rows(tables.read("views")) == rows(whole.read("views"))
+
+
 def test_erasing_twice_is_erasing_once(spark, tmp_path, envelopes, lexicon):
     tables = loaded(spark, tmp_path / "set", envelopes, lexicon)
     views = tables.read("views")
