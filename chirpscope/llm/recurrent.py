@@ -16,7 +16,7 @@ adds them up along contiguous memory.
 from __future__ import annotations
 
 import heapq
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -86,32 +86,35 @@ class GatedModel:
         """The state before each symbol of a window, and the one after it.
 
         The state starts anew after the symbols that ``last`` marks, by default those that close
-        a document. ``keep`` takes each step's update, reset, fresh state and its proposal.
+        a document. ``keep`` takes each step's update, reset, proposal and fresh state; a gate
+        or state of all lanes lies in one piece, which numpy works through fastest.
         """
-        hidden = self.hidden
-        states = np.empty((*symbols.shape, hidden), np.float32)
-        goes_on = (symbols != self.end if last is None else ~last).astype(np.float32)[..., None]
+        hidden, (steps, lanes) = self.hidden, symbols.shape
+        states = np.empty((steps + 1, lanes, hidden), np.float32)
+        states[0] = state
+        kept = np.empty((1, 4, lanes, hidden), np.float32) if keep is None else keep
         # A sigmoid is half of a tanh at half the place, and a half.
-        half = np.repeat(np.float32([0.5, 0.5, 1]), hidden)
-        inputs, recurrent = self.inputs * half, self.state * half
-        for t, now in enumerate(symbols):
-            states[t] = state
-            given, before = inputs[now], state @ recurrent
-            gates, proposal = given[:, :2 * hidden] + before[:, :2 * hidden], before[:, 2 * hidden:]
+        inputs, recurrent = (np.stack([part * half for part, half in zip(np.split(table, 3, axis=1), np.float32([0.5, 0.5, 1]))])
+                             for table in (self.inputs, self.state))
+        given = np.take(inputs, symbols, axis=1)
+        ends = symbols == self.end if last is None else last
+        ending = ends.any(axis=1)
+        parts = cycle([(step[:3], step[:2], *step) for step in kept])
+        for t, (before, after, (products, gates, update, reset, proposal, fresh)) in enumerate(zip(states, states[1:], parts)):
+            np.matmul(before, recurrent, out=products)
+            gates += given[:2, t]
             np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
-            update, reset = gates[:, :hidden], gates[:, hidden:]
-            fresh = reset * proposal
-            fresh += given[:, 2 * hidden:]
+            np.multiply(reset, proposal, out=fresh)
+            fresh += given[2, t]
             np.tanh(fresh, out=fresh)
-            if keep is not None:
-                keep[0, t], keep[1, t], keep[2, t], keep[3, t] = update, reset, fresh, proposal
-            state = state - fresh
-            state *= update
-            state += fresh
-            state *= goes_on[t]
-        return states, state
+            np.subtract(before, fresh, out=after)
+            after *= update
+            after += fresh
+            if ending[t]:
+                after[ends[t]] = 0
+        return states[:-1], states[-1]
 
     def _outputs(self, states: np.ndarray, target: np.ndarray, gradient: dict | None = None) -> np.ndarray:
         """Log-probability of each target symbol; ``gradient``, if given, takes the slopes of the loss."""
@@ -157,39 +160,54 @@ class GatedModel:
         state = np.zeros((len(places), self.hidden), np.float32)
         numbers = self.vector()
         self.with_vector(numbers)
-        first, second = np.zeros_like(numbers), np.zeros_like(numbers)
+        first, second, slope, change = (np.zeros_like(numbers) for _ in range(4))
         for step, at in enumerate(range(0, places.shape[1], window), 1):
             running = int((lengths > at).sum())
             part = places[:running, at:at + window].T
             held = part >= 0
             seen = np.where(held, symbols[part], self.end)
             gradient, state = self._gradient(seen, held, state[:running], last[part])
-            slope = np.concatenate([gradient[name].ravel() for name in _NAMES])
+            np.concatenate([gradient[name].ravel() for name in _NAMES], out=slope)
             slope /= float(held.sum())
-            first += 0.1 * (slope - first)
+            np.subtract(slope, first, out=change)
+            change *= 0.1
+            first += change
             slope *= slope
-            second += 0.01 * (slope - second)
-            change = np.sqrt(second / (1 - 0.99 ** step))
-            change += 1e-6
-            numbers -= rate / (1 - 0.9 ** step) * first / change
+            slope -= second
+            slope *= 0.01
+            second += slope
+            np.divide(second, 1 - 0.99 ** step, out=slope)
+            np.sqrt(slope, out=slope)
+            slope += 1e-6
+            np.multiply(first, rate / (1 - 0.9 ** step), out=change)
+            change /= slope
+            numbers -= change
 
     def _gradient(self, symbols: np.ndarray, held: np.ndarray, state: np.ndarray, last: np.ndarray | None = None) -> tuple[dict, np.ndarray]:
         """The slope of the loss over one window, and the state after it."""
         hidden, gradient = self.hidden, {}
         last = symbols == self.end if last is None else last
-        steps = np.empty((4, *symbols.shape, hidden), np.float32)
+        steps = np.empty((len(symbols), 4, symbols.shape[1], hidden), np.float32)
         states, after = self._run(symbols, state, last, steps)
-        kept = held.ravel()
-        self._outputs(states.reshape(-1, hidden)[kept], symbols[held], gradient)
-        on_states = np.zeros((held.size, hidden), np.float32)
-        on_states[kept] = gradient.pop("states")
+        kept = slice(None) if held.all() else held.ravel()
+        self._outputs(states.reshape(-1, hidden)[kept], symbols.ravel()[kept], gradient)
+        on_states = gradient.pop("states")
+        if len(on_states) < held.size:
+            on_states, some = np.zeros((held.size, hidden), np.float32), on_states
+            on_states[kept] = some
         on_states = on_states.reshape(states.shape)
-        update, reset, fresh, proposal = steps
+        update, reset, proposal, fresh = steps.swapaxes(0, 1)
         # How the state after a step changes with what goes into the fresh state and into the update.
-        carried = update * ~last[..., None]
-        by_fresh = (~last[..., None] - carried) * (1 - fresh * fresh)
-        by_update = (states - fresh) * carried * (1 - update)
-        by_reset = proposal * reset * (1 - reset)
+        carried, rest = update.copy(), 1 - update
+        by_update = states - fresh
+        carried[last] = by_update[last] = 0
+        by_update *= carried
+        by_update *= rest
+        by_fresh = 1 - fresh * fresh
+        by_fresh *= rest
+        by_fresh[last] = 0
+        by_reset = proposal * reset
+        by_reset *= 1 - reset
         given, on_fresh, later = np.empty((*symbols.shape, 3 * hidden), np.float32), np.empty_like(states), np.zeros_like(state)
         back = np.ascontiguousarray(self.state.T)
         for t in range(len(symbols) - 1, -1, -1):
@@ -211,7 +229,9 @@ def _sums_by(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     order = np.argsort(symbols.astype(np.uint16), kind="stable")
     found, first = np.unique(symbols[order], return_index=True)
     sums = np.zeros((size, rows.shape[1]), np.float32)
-    sums[found] = np.add.reduceat(rows[order], first, axis=0)
+    # As complex numbers, two columns are added up at a time.
+    wide = np.complex64 if rows.shape[1] % 2 == 0 else np.float32
+    sums[found] = np.add.reduceat(rows.take(order, axis=0).view(wide), first, axis=0).view(np.float32)
     return sums
 
 

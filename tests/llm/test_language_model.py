@@ -6,13 +6,14 @@ import math
 import random
 import re
 from collections import Counter
+from time import process_time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chirpscope.llm.language_model import score_texts
-from chirpscope.llm.recurrent import GatedModel
+from chirpscope.llm.recurrent import GatedModel, _sums_by
 
 SCHEMA = "doc_id long, text string, learn boolean, row long, word string, score string"
 
@@ -109,3 +110,28 @@ def test_probabilities_add_up_and_state_outlives_windows(model):
         assert np.allclose(whole[start:start + len(text)], model.log_probabilities(text, np.array([0])), atol=1e-4)
     following = [model.log_probabilities(np.append(texts[3][:20], k), np.array([0]))[-1] for k in range(11)]
     assert np.exp(following).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("columns", [96, 15])
+def test_rows_are_added_up_by_symbol(columns):
+    rng = np.random.default_rng(4)
+    symbols, rows = rng.zipf(1.3, 4096) % 1000, rng.standard_normal((4096, columns)).astype(np.float32)
+    plain = np.zeros((1000, columns))
+    np.add.at(plain, symbols, rows)
+    assert np.allclose(_sums_by(symbols, rows, 1000), plain, atol=1e-3)
+
+
+def test_adding_up_by_symbol_takes_less_time_than_column_by_column():
+    rng = np.random.default_rng(4)
+    symbols, rows = np.sort(rng.zipf(1.3, 4096) % 1000), rng.standard_normal((4096, 96)).astype(np.float32)
+    first = np.unique(symbols, return_index=True)[1]
+
+    def least_time(run):
+        times = []
+        for _ in range(50):
+            began = process_time()
+            run()
+            times.append(process_time() - began)
+        return min(times)
+
+    assert least_time(lambda: _sums_by(symbols, rows, 1000)) < least_time(lambda: np.add.reduceat(rows, first, axis=0))
